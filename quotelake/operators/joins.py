@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcast joins behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quotelake.settings import BROADCAST_MAX_ROWS
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``side`` only when it holds at most ``max_rows`` rows.
+
+    The count runs on the (small, already reduced) dimension before the join is
+    planned.  A larger side is returned unhinted, so Spark shuffles both sides
+    (and adaptive execution may still broadcast it at run time).
+    """
+    within = side.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(side) if within else side
