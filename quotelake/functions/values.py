@@ -56,13 +56,13 @@ def months_before(day: str | Column, months: int) -> Column:
 def _half_away_two_decimals(x: Column) -> Column:
     # Round the shortest decimal text that reads back as the same double
     # (Spark's double-to-string cast), half away from zero, to two places.
-    return F.round(x.cast("string").try_cast("decimal(38,20)"), 2)
+    return F.round(x.cast("string").try_cast("decimal(38,20)"), 2).cast("decimal(38,2)")
 
 
 def format_two_decimals(x: str | Column) -> Column:
     """Two-decimal text, a leading '-' for negatives, no separators; NULL stays NULL."""
     x = _col(x)
-    return F.when(x.isNotNull(), F.format_string("%.2f", _half_away_two_decimals(x)))
+    return F.when(x.isNotNull(), _half_away_two_decimals(x).cast("string"))
 
 
 def format_money(x: str | Column) -> Column:

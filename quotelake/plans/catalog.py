@@ -12,6 +12,7 @@ from quotelake.operators.bars import daily_bars
 from quotelake.operators.reshape import wide_to_long
 from quotelake.operators.search import search_tickers as search
 from quotelake.operators.series import earliest_dates
+from quotelake.plans.feed import DAILY_BARS_CTE
 from quotelake.sources.tables import (
     read_bar_feed,
     read_feed_wide,
@@ -83,3 +84,68 @@ def search_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search(read_ticker_searches(spark, tables_dir), D.ticker_universe(read_listings(spark, tables_dir)))
 
 
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names).  Tests run each statement and compare its rows with the job's.
+# ---------------------------------------------------------------------------
+
+# The latest listing row of every exact ticker text.
+LATEST_LISTING_CTE = """
+dim AS (
+  SELECT ticker, company_name, sector, industry FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY updated_at DESC) AS rn FROM listings)
+  WHERE rn = 1)"""
+
+TICKER_UNIVERSE_SQL = "SELECT DISTINCT ticker FROM listings"
+
+TICKER_CATALOG_SQL = f"WITH {LATEST_LISTING_CTE} SELECT ticker, company_name, sector, industry FROM dim"
+
+TICKER_LABELS_SQL = f"""
+WITH {LATEST_LISTING_CTE}
+SELECT t.ticker,
+       CASE WHEN company_name IS NOT NULL THEN company_name || ' (' || t.ticker || ')' ELSE t.ticker END AS label,
+       CASE WHEN sector IS NOT NULL THEN 'Sector: ' || sector ELSE '' END AS sector_label
+FROM (SELECT DISTINCT ticker FROM bar_feed) t LEFT JOIN dim USING (ticker)
+"""
+
+ORPHAN_BARS_SQL = """
+SELECT ticker, count(DISTINCT date) AS bars FROM bar_feed
+WHERE ticker NOT IN (SELECT ticker FROM listings)
+GROUP BY ticker
+"""
+
+LISTING_RESTATEMENTS_SQL = """
+SELECT ticker, count(*) AS rows, min(updated_at) AS first_updated_at, max(updated_at) AS last_updated_at,
+       (first(sector ORDER BY updated_at) IS DISTINCT FROM last(sector ORDER BY updated_at)) AS sector_changed
+FROM listings GROUP BY ticker HAVING count(*) >= 2
+"""
+
+UNIVERSE_COVERAGE_SQL = """
+WITH wide_tickers AS (
+  SELECT DISTINCT upper(replace(regexp_extract(col, '^(.*)__[a-z]+$', 1), '_', '.')) AS ticker
+  FROM (FROM feed_wide UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (date)))))),
+delivered AS (SELECT ticker FROM bar_feed UNION SELECT ticker FROM wide_tickers)
+SELECT u.ticker, u.ticker IN (SELECT ticker FROM delivered) AS found
+FROM (SELECT DISTINCT ticker FROM listings) u
+"""
+
+EARLIEST_DATE_SQL = """
+WITH firsts AS (SELECT ticker, min(date) AS first FROM bar_feed GROUP BY ticker)
+SELECT u.ticker,
+       coalesce(first, CAST((SELECT max(date) FROM bar_feed) - INTERVAL 60 MONTH AS DATE)) AS earliest,
+       first IS NOT NULL AS has_bars
+FROM (SELECT DISTINCT ticker FROM listings) u LEFT JOIN firsts USING (ticker)
+"""
+
+TICKER_DETAILS_SQL = f"""
+WITH {DAILY_BARS_CTE}, {LATEST_LISTING_CTE}
+SELECT ticker, date, open, high, low, close, volume, company_name, sector, industry
+FROM bars LEFT JOIN dim USING (ticker)
+"""
+
+WITH_SECTOR_SQL = f"""
+WITH {DAILY_BARS_CTE}, {LATEST_LISTING_CTE}
+SELECT ticker, date, close, sector FROM bars LEFT JOIN dim USING (ticker)
+"""

@@ -140,3 +140,199 @@ def prelisting_null_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def intraday_snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per ticker and day, the intraday snapshots' count, span and closing values."""
     return B.intraday_snapshot_summary(read_bar_feed(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names).  Tests run each statement and compare its rows with the job's.
+# ---------------------------------------------------------------------------
+
+# The latest delivery of every (ticker, date), values as delivered.
+LATEST_DELIVERY_CTE = """
+latest AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at DESC) AS rn
+    FROM bar_feed) WHERE rn = 1)"""
+
+# Daily bars: the latest delivery with NaN and infinities read as NULL.
+DAILY_BARS_CTE = LATEST_DELIVERY_CTE + """,
+bars AS (
+  SELECT ticker, date,
+         CASE WHEN isfinite(open) THEN open END AS open,
+         CASE WHEN isfinite(high) THEN high END AS high,
+         CASE WHEN isfinite(low) THEN low END AS low,
+         CASE WHEN isfinite(close) THEN close END AS close,
+         CASE WHEN isfinite(volume) THEN volume END AS volume,
+         fetched_at, source
+  FROM latest)"""
+
+DAILY_BARS_SQL = f"""
+WITH {DAILY_BARS_CTE},
+counts AS (SELECT ticker, date, count(DISTINCT fetched_at) AS deliveries FROM bar_feed GROUP BY ticker, date)
+SELECT b.ticker, b.date, open, high, low, close, volume, fetched_at, source, deliveries
+FROM bars b JOIN counts c ON b.ticker = c.ticker AND b.date = c.date
+"""
+
+LATEST_DATE_SQL = "SELECT max(date) AS date FROM bar_feed"
+
+DISTINCT_TICKERS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ticker) AS INTEGER) AS position, ticker
+FROM (SELECT DISTINCT ticker FROM bar_feed)
+"""
+
+SORT_HISTORY_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT row_number() OVER (ORDER BY date, ticker) AS row_no, ticker, date, open, high, low, close, volume
+FROM bars
+"""
+
+# The wide download unpivoted to one row per date and ticker column group.
+WIDE_LONG_CTE = """
+cells AS (
+  FROM feed_wide UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (date))))),
+wide_long AS (
+  SELECT date,
+         upper(replace(regexp_extract(col, '^(.*)__[a-z]+$', 1), '_', '.')) AS ticker,
+         max(CASE WHEN col LIKE '%\\_\\_open' ESCAPE '\\' AND NOT isnan(val) THEN val END) AS open,
+         max(CASE WHEN col LIKE '%\\_\\_high' ESCAPE '\\' AND NOT isnan(val) THEN val END) AS high,
+         max(CASE WHEN col LIKE '%\\_\\_low' ESCAPE '\\' AND NOT isnan(val) THEN val END) AS low,
+         max(CASE WHEN col LIKE '%\\_\\_close' ESCAPE '\\' AND NOT isnan(val) THEN val END) AS close,
+         max(CASE WHEN col LIKE '%\\_\\_volume' ESCAPE '\\' AND NOT isnan(val) THEN val END) AS volume
+  FROM cells GROUP BY 1, 2)"""
+
+WIDE_TO_LONG_SQL = f"WITH {WIDE_LONG_CTE} SELECT date, ticker, open, high, low, close, volume FROM wide_long"
+
+UNION_FEEDS_SQL = f"""
+WITH {WIDE_LONG_CTE}
+SELECT ticker, date, open, high, low, close, volume, fetched_at, source FROM bar_feed
+UNION ALL
+SELECT ticker, date, open, high, low, close, volume, NULL, NULL FROM wide_long
+"""
+
+CALENDAR_COLUMNS_SQL = """
+SELECT ticker, date,
+       CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       CAST(day(date) AS INTEGER) AS day, CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade,
+       strftime(date, '%Y') AS year_key, strftime(date, '%m') AS month_key, strftime(date, '%d') AS day_key
+FROM (SELECT DISTINCT ticker, date FROM bar_feed)
+"""
+
+FORMAT_QUOTES_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date,
+       CASE WHEN close IS NOT NULL THEN '$' || printf('%.2f', round(CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 20)), 2)) END AS close_text,
+       CASE WHEN close - open IS NOT NULL THEN printf('%.2f', round(CAST(CAST(close - open AS VARCHAR) AS DECIMAL(38, 20)), 2)) END AS change_text
+FROM bars
+"""
+
+TICKER_HISTORY_SPAN_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS bars, count(close) AS priced_bars
+FROM bars GROUP BY ticker
+"""
+
+DAILY_CHANGE_SQL = f"WITH {DAILY_BARS_CTE} SELECT ticker, date, open, close, close - open AS change FROM bars"
+
+FILTER_YEARS_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date, open, high, low, close, volume, CAST(year(date) AS INTEGER) AS year
+FROM bars WHERE year(date) BETWEEN 2020 AND 2025
+"""
+
+FILTER_DATES_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date, open, high, low, close, volume
+FROM bars WHERE date BETWEEN DATE '2020-01-01' AND DATE '2025-02-23'
+"""
+
+FILTER_TICKER_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date, open, high, low, close, volume FROM bars WHERE ticker = 'DCQ9F'
+"""
+
+FILTER_TRAILING_YEAR_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date, open, high, low, close, volume FROM bars
+WHERE date > (SELECT max(date) FROM bars) - INTERVAL 12 MONTH
+"""
+
+ZERO_FILL_SQL = f"""
+WITH {LATEST_DELIVERY_CTE}
+SELECT ticker, date,
+       CASE WHEN isfinite(open) THEN open ELSE 0.0 END AS open,
+       CASE WHEN isfinite(high) THEN high ELSE 0.0 END AS high,
+       CASE WHEN isfinite(low) THEN low ELSE 0.0 END AS low,
+       CASE WHEN isfinite(close) THEN close ELSE 0.0 END AS close,
+       CASE WHEN isfinite(volume) THEN volume ELSE 0.0 END AS volume
+FROM latest
+"""
+
+NAN_TO_NULL_SQL = f"""
+WITH {LATEST_DELIVERY_CTE}
+SELECT ticker, date,
+       CASE WHEN NOT isnan(open) THEN open END AS open,
+       CASE WHEN NOT isnan(high) THEN high END AS high,
+       CASE WHEN NOT isnan(low) THEN low END AS low,
+       CASE WHEN NOT isnan(close) THEN close END AS close,
+       CASE WHEN NOT isnan(volume) THEN volume END AS volume
+FROM latest
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date, open, high, low, close, volume FROM bars WHERE date = (SELECT max(date) FROM bars)
+"""
+
+INVALID_BARS_SQL = f"""
+WITH {LATEST_DELIVERY_CTE},
+checked AS (
+  SELECT ticker, date,
+    CASE
+      WHEN coalesce(NOT isfinite(open), false) OR coalesce(NOT isfinite(high), false)
+        OR coalesce(NOT isfinite(low), false) OR coalesce(NOT isfinite(close), false)
+        OR coalesce(NOT isfinite(volume), false) THEN 'not_finite'
+      WHEN coalesce(high < low, false) THEN 'high_below_low'
+      WHEN coalesce(open <= 0, false) OR coalesce(high <= 0, false)
+        OR coalesce(low <= 0, false) OR coalesce(close <= 0, false) THEN 'nonpositive_price'
+    END AS reason
+  FROM latest)
+SELECT ticker, date, reason FROM checked WHERE reason IS NOT NULL
+"""
+
+REVISED_BARS_SQL = """
+WITH deliveries AS (SELECT DISTINCT * FROM bar_feed),
+versions AS (
+  SELECT ticker, date, count(*) AS versions FROM (
+    SELECT DISTINCT ticker, date, open, high, low, close, volume FROM deliveries) GROUP BY ticker, date),
+ends AS (
+  SELECT ticker, date,
+         first(close ORDER BY fetched_at) AS first_close,
+         last(close ORDER BY fetched_at) AS final_close
+  FROM deliveries GROUP BY ticker, date)
+SELECT v.ticker, v.date, versions, first_close, final_close
+FROM versions v JOIN ends e ON v.ticker = e.ticker AND v.date = e.date
+WHERE versions >= 2
+"""
+
+PRELISTING_NULL_BARS_SQL = f"""
+WITH {LATEST_DELIVERY_CTE},
+flagged AS (
+  SELECT ticker, date,
+         (coalesce(CASE WHEN NOT isnan(open) THEN open END, CASE WHEN NOT isnan(high) THEN high END,
+                   CASE WHEN NOT isnan(low) THEN low END, CASE WHEN NOT isnan(close) THEN close END,
+                   CASE WHEN NOT isnan(volume) THEN volume END) IS NULL) AS empty
+  FROM latest),
+firsts AS (SELECT ticker, min(date) FILTER (WHERE NOT empty) AS first_priced_date FROM flagged GROUP BY ticker)
+SELECT f.ticker, count(*) AS null_bars, any_value(first_priced_date) AS first_priced_date
+FROM flagged f JOIN firsts USING (ticker)
+WHERE empty AND (first_priced_date IS NULL OR date < first_priced_date)
+GROUP BY f.ticker
+"""
+
+INTRADAY_SNAPSHOT_SUMMARY_SQL = """
+WITH live AS (SELECT DISTINCT * FROM bar_feed WHERE source = 'live')
+SELECT ticker, date, count(DISTINCT fetched_at) AS snapshots, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+       CASE WHEN isfinite(last(close ORDER BY fetched_at)) THEN last(close ORDER BY fetched_at) END AS last_close,
+       CASE WHEN isfinite(last(volume ORDER BY fetched_at)) THEN last(volume ORDER BY fetched_at) END AS last_volume
+FROM live GROUP BY ticker, date
+"""

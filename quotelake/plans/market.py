@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.operators import approx, market, series
 from quotelake.operators.bars import daily_bars
 from quotelake.operators.curated import curated_bars
+from quotelake.plans.catalog import LATEST_LISTING_CTE
+from quotelake.plans.feed import DAILY_BARS_CTE
 from quotelake.sources.tables import read_bar_feed, read_listings
 
 
@@ -92,3 +94,135 @@ def approx_close_quartiles_by_sector(spark: SparkSession, tables_dir: str) -> Da
     return approx.approx_close_quartiles_by_sector(
         daily_bars(read_bar_feed(spark, tables_dir)), read_listings(spark, tables_dir)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names).  Tests run each statement and compare its rows with the job's.
+# ---------------------------------------------------------------------------
+
+# The curated table: daily bars, calendar, rolling metrics, change, details.
+GOLD_CTE = f"""{DAILY_BARS_CTE}, {LATEST_LISTING_CTE},
+gold AS (
+  SELECT b.ticker, b.date, open, high, low, close, volume,
+         CAST(year(b.date) AS INTEGER) AS year, CAST(month(b.date) AS INTEGER) AS month,
+         CAST(day(b.date) AS INTEGER) AS day,
+         avg(close) OVER w20 AS moving_avg_20, stddev_samp(close) OVER w20 AS volatility_20,
+         avg(close) OVER w50 AS moving_avg_50, stddev_samp(close) OVER w50 AS volatility_50,
+         close - open AS change, company_name, sector, industry
+  FROM bars b LEFT JOIN dim d ON b.ticker = d.ticker
+  WINDOW w20 AS (PARTITION BY b.ticker ORDER BY b.date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW),
+         w50 AS (PARTITION BY b.ticker ORDER BY b.date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW))"""
+
+_PERFORMER_FIELDS = (
+    "ticker, date, open, high, low, close, volume, year, month, day, "
+    "moving_avg_20, volatility_20, moving_avg_50, volatility_50, change"
+)
+
+MARKET_OVERVIEW_SQL = f"""
+WITH {GOLD_CTE}
+SELECT {_PERFORMER_FIELDS} FROM gold
+WHERE date BETWEEN DATE '2020-01-01' AND DATE '2025-02-23'
+ORDER BY date, ticker LIMIT 10000
+"""
+
+TOP_PERFORMERS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT CAST(row_number() OVER (ORDER BY change DESC NULLS LAST, ticker) AS INTEGER) AS rank, {_PERFORMER_FIELDS}
+FROM gold WHERE date = (SELECT max(date) FROM gold)
+ORDER BY rank LIMIT 10
+"""
+
+BOTTOM_PERFORMERS_SQL = f"""
+WITH {GOLD_CTE}
+SELECT CAST(row_number() OVER (ORDER BY change ASC NULLS LAST, ticker) AS INTEGER) AS rank, {_PERFORMER_FIELDS}
+FROM gold WHERE date = (SELECT max(date) FROM gold)
+ORDER BY rank LIMIT 10
+"""
+
+SECTOR_PERFORMANCE_SQL = f"""
+WITH {GOLD_CTE}
+SELECT sector, avg(close) AS close FROM gold
+WHERE date = (SELECT max(date) FROM gold) AND sector IS NOT NULL
+GROUP BY sector
+"""
+
+STOCK_HISTORY_SQL = f"""
+WITH {GOLD_CTE}
+SELECT ticker, date, coalesce(open, 0.0) AS open, coalesce(high, 0.0) AS high, coalesce(low, 0.0) AS low,
+       coalesce(close, 0.0) AS close, coalesce(volume, 0.0) AS volume, year, month, day,
+       coalesce(moving_avg_20, 0.0) AS moving_avg_20, coalesce(volatility_20, 0.0) AS volatility_20,
+       coalesce(moving_avg_50, 0.0) AS moving_avg_50, coalesce(volatility_50, 0.0) AS volatility_50
+FROM gold WHERE year BETWEEN 1990 AND 2029
+"""
+
+PRICE_SERIES_SQL = f"""
+WITH {GOLD_CTE}
+SELECT ticker, date, close, moving_avg_20, moving_avg_50 FROM gold
+WHERE date BETWEEN (SELECT max(date) FROM gold) - INTERVAL 60 MONTH AND (SELECT max(date) FROM gold)
+"""
+
+VOLUME_SERIES_SQL = f"""
+WITH {GOLD_CTE},
+kept AS (
+  SELECT ticker, date, coalesce(volume, 0.0) AS volume FROM gold
+  WHERE date > (SELECT max(date) FROM gold) - INTERVAL 12 MONTH)
+SELECT ticker, date, volume,
+       CASE WHEN row_number() OVER w = 1 THEN 'first'
+            WHEN volume > lag(volume) OVER w THEN 'up' ELSE 'not_up' END AS direction,
+       CASE WHEN row_number() OVER w > 20
+            THEN sum(volume) OVER (w ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) / 20 END AS avg_volume_20
+FROM kept
+WINDOW w AS (PARTITION BY ticker ORDER BY date)
+"""
+
+VOLATILITY_SERIES_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date,
+       avg(close) OVER w AS moving_avg_20, stddev_samp(close) OVER w AS volatility_20
+FROM bars
+WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+ORDER BY date, ticker
+"""
+
+MOVING_AVG_SERIES_SQL = f"""
+WITH {DAILY_BARS_CTE}
+SELECT ticker, date,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS moving_avg_20,
+       avg(close) OVER (PARTITION BY ticker ORDER BY date ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS moving_avg_50
+FROM bars ORDER BY ticker, date
+"""
+
+TOP_PERFORMERS_BY_DAY_SQL = f"""
+WITH {DAILY_BARS_CTE},
+ranked AS (
+  SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY close - open DESC NULLS LAST, ticker) AS INTEGER) AS rank,
+         ticker, close - open AS change FROM bars)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+BOTTOM_PERFORMERS_BY_DAY_SQL = f"""
+WITH {DAILY_BARS_CTE},
+ranked AS (
+  SELECT date, CAST(row_number() OVER (PARTITION BY date ORDER BY close - open ASC NULLS LAST, ticker) AS INTEGER) AS rank,
+         ticker, close - open AS change FROM bars)
+SELECT * FROM ranked WHERE rank <= 10
+"""
+
+SECTOR_PERFORMANCE_BY_DAY_SQL = f"""
+WITH {DAILY_BARS_CTE}, {LATEST_LISTING_CTE}
+SELECT date, sector, avg(close) AS close, count(*) AS tickers
+FROM bars JOIN dim USING (ticker) WHERE sector IS NOT NULL
+GROUP BY date, sector
+"""
+
+LATEST_QUOTES_TABLE_SQL = f"""
+WITH {DAILY_BARS_CTE}, {LATEST_LISTING_CTE}
+SELECT ticker, date,
+       CASE WHEN company_name IS NOT NULL THEN company_name || ' (' || ticker || ')' ELSE ticker END AS label,
+       CASE WHEN sector IS NOT NULL THEN 'Sector: ' || sector ELSE '' END AS sector_label,
+       CASE WHEN close IS NOT NULL THEN '$' || printf('%.2f', round(CAST(CAST(close AS VARCHAR) AS DECIMAL(38, 20)), 2)) END AS close_text,
+       CASE WHEN close - open IS NOT NULL THEN printf('%.2f', round(CAST(CAST(close - open AS VARCHAR) AS DECIMAL(38, 20)), 2)) END AS change_text
+FROM bars LEFT JOIN dim USING (ticker)
+WHERE date = (SELECT max(date) FROM bars)
+"""
