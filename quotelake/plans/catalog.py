@@ -149,3 +149,20 @@ WITH_SECTOR_SQL = f"""
 WITH {DAILY_BARS_CTE}, {LATEST_LISTING_CTE}
 SELECT ticker, date, close, sector FROM bars LEFT JOIN dim USING (ticker)
 """
+
+# Full Unicode upper-casing expands these letters; the rest map one to one.
+_EXPANDING_UPPER = (("ß", "SS"), ("ﬀ", "FF"), ("ﬁ", "FI"), ("ﬂ", "FL"), ("ﬃ", "FFI"), ("ﬄ", "FFL"), ("ﬅ", "ST"), ("ﬆ", "ST"))
+_UPPER_TEXT = "s.text"
+for _letter, _upper in _EXPANDING_UPPER:
+    _UPPER_TEXT = f"replace({_UPPER_TEXT}, '{_letter}', '{_upper}')"
+
+SEARCH_TICKERS_SQL = f"""
+WITH symbols AS (SELECT DISTINCT ticker FROM listings),
+matches AS (
+  SELECT s.search_id, t.ticker,
+         row_number() OVER (PARTITION BY s.search_id ORDER BY t.ticker) AS rank
+  FROM ticker_searches s JOIN symbols t
+    ON contains(upper(t.ticker), upper({_UPPER_TEXT}))
+  WHERE s.text IS NOT NULL AND NOT regexp_matches(s.text, '^[\\s\\x{{85}}\\x{{a0}}\\x{{1680}}\\x{{2000}}-\\x{{200a}}\\x{{2028}}\\x{{2029}}\\x{{202f}}\\x{{205f}}\\x{{3000}}\\x{{0b}}]*$'))
+SELECT search_id, CAST(rank AS INTEGER) AS rank, ticker FROM matches WHERE rank <= 10
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.values import BAR_FIELDS
+from quotelake.plans.feed import DAILY_BARS_CTE
 from quotelake.settings import scratch_path
 from quotelake.streaming import landing, quotes
 
@@ -23,3 +24,23 @@ def stream_latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = scratch_path(spark, "latest-quotes")
     quotes.stream_latest_quotes(spark, tables_dir, table, table + "_checkpoint", file_glob="bar_feed.parquet")
     return quotes.read_quotes(spark, table)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their own
+# names).  Tests run each statement and compare its rows with the job's.
+# ---------------------------------------------------------------------------
+
+# After the whole stream: the latest delivery of every (ticker, date).
+STREAMED_LANDING_SQL = f"WITH {DAILY_BARS_CTE} SELECT ticker, date, open, high, low, close, volume FROM bars"
+
+# After the whole stream: each ticker's newest day and newest delivery of it.
+LATEST_QUOTES_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date DESC, fetched_at DESC) AS rn FROM bar_feed)
+SELECT ticker, date,
+       CASE WHEN isfinite(open) THEN open END AS open, CASE WHEN isfinite(high) THEN high END AS high,
+       CASE WHEN isfinite(low) THEN low END AS low, CASE WHEN isfinite(close) THEN close END AS close,
+       CASE WHEN isfinite(volume) THEN volume END AS volume, fetched_at
+FROM ranked WHERE rn = 1
+"""
