@@ -9,11 +9,13 @@ change the values of the first rows it keeps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators.dimension import DETAIL_FIELDS, attach_details
 from quotelake.operators.metrics import with_calendar, with_change, with_rolling_metrics
+from quotelake.settings import LONG_FRAME
 
 METRIC_COLUMNS = ("moving_avg_20", "volatility_20", "moving_avg_50", "volatility_50")
 SILVER_COLUMNS = ("ticker", "date", *BAR_FIELDS, "year", "month", "day", *METRIC_COLUMNS, "decade")
@@ -32,3 +34,27 @@ def curated_bars(bars: DataFrame, listings: DataFrame) -> DataFrame:
     change and the latest listing's details (NULL when unlisted)."""
     enriched = with_change(enriched_bars(bars))
     return attach_details(enriched, listings).select(*GOLD_COLUMNS)
+
+
+def bars_with_lookback(bars: DataFrame, start: Column, lookback: int = LONG_FRAME - 1) -> DataFrame:
+    """Bars dated on or after ``start`` plus each ticker's ``lookback`` latest
+    bars before it: exactly the rows the rolling frames of the kept bars read.
+
+    ``row_number() <= lookback`` lets Spark cut each ticker's earlier history
+    to ``lookback`` rows inside every task before the shuffle.
+    """
+    recent = bars.where(F.col("date") >= start)
+    newest_first = Window.partitionBy("ticker").orderBy(F.col("date").desc())
+    earlier = (
+        bars.where(F.col("date") < start)
+        .withColumn("_back", F.row_number().over(newest_first))
+        .where(F.col("_back") <= lookback)
+        .drop("_back")
+    )
+    return recent.unionByName(earlier)
+
+
+def curated_bars_since(bars: DataFrame, listings: DataFrame, start: Column) -> DataFrame:
+    """Gold rows dated on or after ``start``, equal to those of
+    :func:`curated_bars`, computed from the rows their frames need only."""
+    return curated_bars(bars_with_lookback(bars, start), listings).where(F.col("date") >= start)

@@ -26,15 +26,21 @@ PERFORMER_COLUMNS = (
 )
 
 
+def rank_performers(day_rows: DataFrame, k: int = RANK_LIMIT, descending: bool = True) -> DataFrame:
+    """Rank curated rows of one day by change (NULL changes last, ties to the
+    smaller ticker) and keep ranks 1..k."""
+    return rank_by_change(day_rows, k, descending=descending).select(*PERFORMER_COLUMNS)
+
+
 def top_performers(gold: DataFrame, k: int = RANK_LIMIT) -> DataFrame:
     """The k bars with the largest change on the latest date (a top row can be
     a loss); NULL changes rank last, ties go to the smaller ticker."""
-    return rank_by_change(latest_snapshot(gold), k, descending=True).select(*PERFORMER_COLUMNS)
+    return rank_performers(latest_snapshot(gold), k, descending=True)
 
 
 def bottom_performers(gold: DataFrame, k: int = RANK_LIMIT) -> DataFrame:
     """The k bars with the smallest change on the latest date."""
-    return rank_by_change(latest_snapshot(gold), k, descending=False).select(*PERFORMER_COLUMNS)
+    return rank_performers(latest_snapshot(gold), k, descending=False)
 
 
 def performers_by_day(bars: DataFrame, k: int = RANK_LIMIT, descending: bool = True) -> DataFrame:

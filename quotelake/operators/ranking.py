@@ -34,6 +34,7 @@ def rank_by_change(
     shuffle, so each task sends at most k rows per group and a large group is
     never gathered whole.
     """
-    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    key = F.nanvl(F.col(value), F.lit(None).cast("double"))  # NaN ranks with NULL, last
+    order = key.desc_nulls_last() if descending else key.asc_nulls_last()
     w = Window.partitionBy(by).orderBy(order, F.col("ticker").asc())
     return bars.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

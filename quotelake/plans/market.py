@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.operators import approx, market, series
 from quotelake.operators.bars import daily_bars
-from quotelake.operators.curated import curated_bars
+from quotelake.functions.values import months_before
+from quotelake.operators.curated import curated_bars, curated_bars_since
+from quotelake.operators.ranking import latest_date
 from quotelake.plans.catalog import LATEST_LISTING_CTE
 from quotelake.plans.feed import DAILY_BARS_CTE
 from quotelake.sources.tables import read_bar_feed, read_listings
@@ -17,19 +22,37 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated_bars(daily_bars(read_bar_feed(spark, tables_dir)), read_listings(spark, tables_dir))
 
 
+def gold_rows_since(spark: SparkSession, tables_dir: str, start) -> DataFrame:
+    """Gold rows dated on or after ``start`` (a date column expression), with
+    metrics computed from only the bars their frames read."""
+    bars = daily_bars(read_bar_feed(spark, tables_dir))
+    return curated_bars_since(bars, read_listings(spark, tables_dir), start(bars))
+
+
+def _latest(bars: DataFrame):
+    return latest_date(bars).scalar()
+
+
+def _years_before_latest(years: int):
+    # Start of a window of ``years`` years ending on the latest trading day.
+    return lambda bars: months_before(latest_date(bars).scalar(), 12 * years)
+
+
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten largest close-minus-open changes on the latest trading day."""
-    return market.top_performers(gold_rows(spark, tables_dir))
+    return market.rank_performers(gold_rows_since(spark, tables_dir, _latest), descending=True)
 
 
 def bottom_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten smallest close-minus-open changes on the latest trading day."""
-    return market.bottom_performers(gold_rows(spark, tables_dir))
+    return market.rank_performers(gold_rows_since(spark, tables_dir, _latest), descending=False)
 
 
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 10,000 curated bars of 2020-01-01..2025-02-23 by date and ticker."""
-    return market.market_overview(gold_rows(spark, tables_dir))
+    start = dt.date(2020, 1, 1)
+    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(start))
+    return market.market_overview(gold, start, dt.date(2025, 2, 23))
 
 
 def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +67,7 @@ def stock_history(spark: SparkSession, tables_dir: str, tickers: list[str] | Non
 
 def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close and both moving averages over the five years to the latest day."""
-    return series.price_series(gold_rows(spark, tables_dir))
+    return series.price_series(gold_rows_since(spark, tables_dir, _years_before_latest(5)))
 
 
 def volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,11 +32,14 @@ _MERGED_SCHEMA = (
     "ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
     "fetched_at TIMESTAMP"
 )
-_DAY_KEYS = {
-    "year": F.date_format("date", "yyyy"),
-    "month": F.date_format("date", "MM"),
-    "day": F.date_format("date", "dd"),
-}
+
+
+def _day_keys() -> dict:
+    return {
+        "year": F.date_format("date", "yyyy"),
+        "month": F.date_format("date", "MM"),
+        "day": F.date_format("date", "dd"),
+    }
 
 
 def read_stream_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +65,7 @@ def merged_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
 
 def write_merged_days(merged: DataFrame, root: str) -> None:
     """Replace the day folders present in ``merged`` (dynamic overwrite)."""
-    rows = merged.withColumns(_DAY_KEYS).select(
+    rows = merged.withColumns(_day_keys()).select(
         F.col("date").alias("Date"), *[F.col(c).alias(c.capitalize()) for c in BAR_FIELDS],
         F.col("ticker").alias("Ticker"), F.col("fetched_at").alias("FetchedAt"), "year", "month", "day",
     )
