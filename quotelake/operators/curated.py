@@ -54,7 +54,15 @@ def bars_with_lookback(bars: DataFrame, start: Column, lookback: int = LONG_FRAM
     return recent.unionByName(earlier)
 
 
-def curated_bars_since(bars: DataFrame, listings: DataFrame, start: Column) -> DataFrame:
-    """Gold rows dated on or after ``start``, equal to those of
-    :func:`curated_bars`, computed from the rows their frames need only."""
+def curated_bars_since(
+    bars: DataFrame, listings: DataFrame, start: Column, end: Column | None = None
+) -> DataFrame:
+    """Gold rows dated in ``[start, end]`` (``end`` optional), equal to those of
+    :func:`curated_bars`, computed from the rows their frames need only.
+
+    Frames look backward only, so bars after ``end`` are dropped before the
+    window; bars before ``start`` are cut to each ticker's lookback.
+    """
+    if end is not None:
+        bars = bars.where(F.col("date") <= end)
     return curated_bars(bars_with_lookback(bars, start), listings).where(F.col("date") >= start)

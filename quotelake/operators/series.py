@@ -12,13 +12,17 @@ from quotelake.operators.ranking import latest_date
 from quotelake.settings import SHORT_FRAME, VOLUME_FRAME
 
 
-def price_series(gold: DataFrame, years: int = 5) -> DataFrame:
-    """Close and both moving averages of every ticker over the ``years`` years
-    up to the latest date, both ends included; NULL gaps stay NULL.  Metrics
-    come from the full history, so early rows of the window use earlier bars."""
+def price_series(
+    gold: DataFrame, years: int = 5, moving_avg_20: bool = True, moving_avg_50: bool = True
+) -> DataFrame:
+    """Close and the chosen moving averages of every ticker over the ``years``
+    years up to the latest date, both ends included; NULL gaps stay NULL.
+    Metrics come from the full history, so early rows of the window use
+    earlier bars."""
     as_of = latest_date(gold).scalar()
     in_window = F.col("date").between(months_before(as_of, 12 * years), as_of)
-    return gold.where(in_window).select("ticker", "date", "close", "moving_avg_20", "moving_avg_50")
+    chosen = [c for c, on in (("moving_avg_20", moving_avg_20), ("moving_avg_50", moving_avg_50)) if on]
+    return gold.where(in_window).select("ticker", "date", "close", *chosen)
 
 
 def volume_series(gold: DataFrame, frame: int = VOLUME_FRAME) -> DataFrame:

@@ -22,11 +22,13 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return curated_bars(daily_bars(read_bar_feed(spark, tables_dir)), read_listings(spark, tables_dir))
 
 
-def gold_rows_since(spark: SparkSession, tables_dir: str, start) -> DataFrame:
-    """Gold rows dated on or after ``start`` (a date column expression), with
-    metrics computed from only the bars their frames read."""
+def gold_rows_since(spark: SparkSession, tables_dir: str, start, end=None) -> DataFrame:
+    """Gold rows dated from ``start`` (a function of the daily bars giving a
+    date column) through ``end`` (a date, optional), with metrics computed
+    from only the bars their frames read."""
     bars = daily_bars(read_bar_feed(spark, tables_dir))
-    return curated_bars_since(bars, read_listings(spark, tables_dir), start(bars))
+    last = F.lit(end) if end is not None else None
+    return curated_bars_since(bars, read_listings(spark, tables_dir), start(bars), last)
 
 
 def _latest(bars: DataFrame):
@@ -50,9 +52,9 @@ def bottom_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 10,000 curated bars of 2020-01-01..2025-02-23 by date and ticker."""
-    start = dt.date(2020, 1, 1)
-    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(start))
-    return market.market_overview(gold, start, dt.date(2025, 2, 23))
+    start, end = dt.date(2020, 1, 1), dt.date(2025, 2, 23)
+    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(start), end)
+    return market.market_overview(gold, start, end)
 
 
 def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,7 +64,8 @@ def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_history(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None) -> DataFrame:
     """Curated history from 1990 through the 2020s, missing values as zero."""
-    return market.stock_history(gold_rows(spark, tables_dir), tickers)
+    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(dt.date(1990, 1, 1)), dt.date(2029, 12, 31))
+    return market.stock_history(gold, tickers)
 
 
 def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
