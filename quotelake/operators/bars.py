@@ -47,9 +47,14 @@ def daily_bars(feed: DataFrame) -> DataFrame:
 
 def daily_bars_with_provenance(feed: DataFrame) -> DataFrame:
     """Daily bars with the winning delivery's ``fetched_at`` and ``source`` and
-    the number of distinct deliveries of the key."""
+    the number of distinct deliveries of the key.
+
+    Counting distinct deliveries needs one row per delivery, so combining
+    before the shuffle saves nothing here; the feed is clustered once on
+    ``(ticker, date)`` and both aggregation stages run without another shuffle.
+    """
     payload = F.struct(*BAR_FIELDS, "source")
-    bars = feed.groupBy("ticker", "date").agg(
+    bars = feed.repartition("ticker", "date").groupBy("ticker", "date").agg(
         F.max_by(payload, "fetched_at").alias("_bar"),
         F.max("fetched_at").alias("fetched_at"),
         F.count_distinct("fetched_at").alias("deliveries"),
@@ -110,11 +115,13 @@ def revised_bars(feed: DataFrame) -> DataFrame:
     A version is the tuple of the five bar fields (NULL equals NULL and NaN
     equals NaN, as Spark's grouping does).  Reports keys with at least two
     versions, with the close of the earliest and of the latest delivery as
-    delivered.
+    delivered.  Like the delivery count, the distinct count runs on the feed
+    clustered once by ``(ticker, date)``.
     """
     version = F.struct(*[F.col(c) for c in BAR_FIELDS])
     return (
-        feed.groupBy("ticker", "date")
+        feed.repartition("ticker", "date")
+        .groupBy("ticker", "date")
         .agg(
             F.count_distinct(version).alias("versions"),
             F.min_by("close", "fetched_at").alias("first_close"),
@@ -152,7 +159,7 @@ def prelisting_null_bars(feed: DataFrame) -> DataFrame:
 def intraday_snapshot_summary(feed: DataFrame) -> DataFrame:
     """Per ``(ticker, date)`` of the intraday ``live`` snapshots: how many,
     first and last receipt time, and the closing snapshot's close and volume."""
-    live = feed.where(F.col("source") == "live")
+    live = feed.where(F.col("source") == "live").repartition("ticker", "date")
     return live.groupBy("ticker", "date").agg(
         F.count_distinct("fetched_at").alias("snapshots"),
         F.min("fetched_at").alias("first_at"),

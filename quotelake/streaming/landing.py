@@ -21,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators.bars import latest_deliveries
+from quotelake.sources.landing import day_clustered
 from quotelake.sources.tables import BAR_FEED_SCHEMA
 from quotelake.streaming.staging import staged
 
@@ -70,7 +71,7 @@ def write_merged_days(merged: DataFrame, root: str) -> None:
         F.col("ticker").alias("Ticker"), F.col("fetched_at").alias("FetchedAt"), "year", "month", "day",
     )
     (
-        rows.repartition("year", "month", "day").sortWithinPartitions("Ticker")
+        day_clustered(rows).sortWithinPartitions("Ticker")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
         .partitionBy("year", "month", "day").csv(root)
     )
