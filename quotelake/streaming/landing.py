@@ -29,6 +29,7 @@ STREAM_LANDING_SCHEMA = (
     "Date DATE, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, Volume DOUBLE, Ticker STRING, "
     "FetchedAt TIMESTAMP"
 )
+_MERGED_COLUMNS = ("ticker", "date", *BAR_FIELDS, "fetched_at")
 _MERGED_SCHEMA = (
     "ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
     "fetched_at TIMESTAMP"
@@ -43,25 +44,39 @@ def _day_keys() -> dict:
     }
 
 
-def read_stream_landing(spark: SparkSession, root: str) -> DataFrame:
-    """The landed rows: ``ticker, date``, the five fields and ``fetched_at``."""
+def _read_landed(spark: SparkSession, root: str, with_keys: bool) -> DataFrame:
+    keys = ["year", "month", "day"] if with_keys else []
     try:
         raw = spark.read.schema(STREAM_LANDING_SCHEMA).option("header", True).csv(root)
     except AnalysisException:
-        return spark.createDataFrame([], _MERGED_SCHEMA)
+        empty = _MERGED_SCHEMA + (", year INT, month INT, day INT" if with_keys else "")
+        return spark.createDataFrame([], empty)
     return raw.select(
         F.col("Ticker").alias("ticker"), F.col("Date").alias("date"),
         *[F.col(c.capitalize()).alias(c) for c in BAR_FIELDS], F.col("FetchedAt").alias("fetched_at"),
+        *[F.col(k).cast("int").alias(k) for k in keys],
     )
 
 
+def read_stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The landed rows: ``ticker, date``, the five fields and ``fetched_at``."""
+    return _read_landed(spark, root, with_keys=False)
+
+
 def merged_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """The batch's latest deliveries merged with the landed rows of the days
-    the batch touches; per ``(ticker, date)`` the latest ``fetched_at`` wins."""
+    the batch touches; per ``(ticker, date)`` the latest ``fetched_at`` wins.
+
+    The landed rows are matched on the day folder keys, so Spark can prune
+    the day folders the batch does not touch instead of reading the layer.
+    """
     incoming = latest_deliveries(batch)
-    days = incoming.select("date").distinct()
-    landed = read_stream_landing(spark, root).join(days, "date", "left_semi")
-    return latest_deliveries(landed.unionByName(incoming.select(*landed.columns)), clean=False)
+    days = incoming.select(
+        F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day")
+    ).distinct()
+    landed = _read_landed(spark, root, with_keys=True).join(days, ["year", "month", "day"], "left_semi")
+    merged = landed.drop("year", "month", "day").unionByName(incoming.select(*_MERGED_COLUMNS))
+    return latest_deliveries(merged, clean=False)
 
 
 def write_merged_days(merged: DataFrame, root: str) -> None:

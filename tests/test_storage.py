@@ -14,7 +14,11 @@ from quotelake.operators import landed
 from quotelake.operators.curated import curated_bars, enriched_bars
 from quotelake.plans.enrich import build_silver
 from quotelake.plans.ingest import load_history, missing_tickers
+from quotelake.operators.bars import daily_bars
+from quotelake.plans.publish import PUBLISHED_GOLD_SQL, merge_late_deliveries
 from quotelake.sources import exports, gold, landing, silver
+from quotelake.sources.tables import read_bar_feed, read_listings
+from tests.support import assert_same_rows, tables_dir
 
 BARS = "ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE"
 FEED = BARS + ", fetched_at TIMESTAMP, source STRING"
@@ -212,3 +216,14 @@ def test_parse_errors_become_null_without_failing(spark):
     rows = landed.read_landed_lines(lines).collect()
     assert all(r.date is None and r.open is None for r in rows)
     assert landed.quarantined_lines(lines).where(F.col("reason") == "bad_date").count() == 2
+
+
+@pytest.mark.parametrize("cutoff", [dt.datetime(2005, 6, 1), dt.datetime(2024, 12, 15), dt.datetime(2025, 2, 25)])
+def test_merge_after_any_cutoff_equals_full_publish(spark, scratch, cutoff):
+    folder = tables_dir("sf0.001")
+    cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
+    path = os.path.join(scratch, "gold")
+    early = read_bar_feed(spark, folder).where(F.col("fetched_at") < F.lit(cutoff))
+    gold.publish_gold(daily_bars(early), read_listings(spark, folder), path)
+    merged = merge_late_deliveries(spark, folder, path, cutoff)
+    assert_same_rows(merged, PUBLISHED_GOLD_SQL, folder)
