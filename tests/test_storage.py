@@ -227,3 +227,15 @@ def test_merge_after_any_cutoff_equals_full_publish(spark, scratch, cutoff):
     gold.publish_gold(daily_bars(early), read_listings(spark, folder), path)
     merged = merge_late_deliveries(spark, folder, path, cutoff)
     assert_same_rows(merged, PUBLISHED_GOLD_SQL, folder)
+
+
+def test_landed_files_feed_the_line_parser(spark, scratch):
+    root = os.path.join(scratch, "bronze")
+    rows = [bar("A", D1, 1.0), bar("B", D1, 2.0), ("A", D2, None, 3.0, 1.0, 2.0, None)]
+    landing.write_day_partitions(spark.createDataFrame(rows, BARS), root)
+    lines = landing.read_landed_lines(spark, root)
+    assert lines.where(F.col("line_no") == 1).count() == 2
+    assert {r.line for r in lines.where(F.col("line_no") == 1).collect()} == {"Date,Open,High,Low,Close,Volume,Ticker"}
+    back = landed.landed_bars(lines).select("ticker", "date", "open", "high", "low", "close", "volume")
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    assert landed.quarantined_lines(lines).count() == 0
