@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import landed
 from quotelake.operators.curated import curated_bars, enriched_bars
-from quotelake.plans.enrich import build_silver
+from quotelake.plans.enrich import build_silver, landing_to_silver
 from quotelake.plans.ingest import load_history, missing_tickers
 from quotelake.operators.bars import daily_bars
 from quotelake.plans.publish import PUBLISHED_GOLD_SQL, merge_late_deliveries
@@ -239,3 +239,5 @@ def test_landed_files_feed_the_line_parser(spark, scratch):
     back = landed.landed_bars(lines).select("ticker", "date", "open", "high", "low", "close", "volume")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     assert landed.quarantined_lines(lines).count() == 0
+    silver_rows = landing_to_silver(spark, root, os.path.join(scratch, "silver"))
+    assert silver_rows.count() == 3 and set(silver_rows.columns) >= {"moving_avg_50", "decade"}
