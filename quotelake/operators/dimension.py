@@ -16,14 +16,15 @@ from quotelake.operators.joins import broadcast_if_small
 DETAIL_FIELDS = ("company_name", "sector", "industry")
 
 
-def latest_listings(listings: DataFrame) -> DataFrame:
-    """One row per exact ticker text: the listing with the latest ``updated_at``.
+def latest_listings(listings: DataFrame, fields=DETAIL_FIELDS) -> DataFrame:
+    """One row per exact ticker text with the given detail ``fields`` of its
+    listing with the latest ``updated_at``.
 
     Rows sharing ``(ticker, updated_at)`` are copies, so the pick is
     deterministic."""
-    details = F.max_by(F.struct(*DETAIL_FIELDS), "updated_at")
+    details = F.max_by(F.struct(*fields), "updated_at")
     return listings.groupBy("ticker").agg(details.alias("_d")).select(
-        "ticker", *[F.col(f"_d.{c}").alias(c) for c in DETAIL_FIELDS]
+        "ticker", *[F.col(f"_d.{c}").alias(c) for c in fields]
     )
 
 
@@ -35,7 +36,7 @@ def ticker_universe(listings: DataFrame) -> DataFrame:
 def attach_details(bars: DataFrame, listings: DataFrame, fields=DETAIL_FIELDS) -> DataFrame:
     """Left-join each bar to its ticker's latest listing; bars without a listing
     keep NULL details and no bar is duplicated."""
-    dim = latest_listings(listings).select("ticker", *fields)
+    dim = latest_listings(listings, fields)
     return bars.join(broadcast_if_small(dim), "ticker", "left")
 
 

@@ -1,8 +1,9 @@
 """Row filters on bars: years, dates, tickers and the trailing year.
 
 On the decade-partitioned layer the year and date filters also add the
-matching ``decade`` bound, because Spark cannot derive a partition filter on
-``decade`` from a predicate on ``year`` or ``date``.  On plain bars the date
+matching ``decade`` bound, and on the year-partitioned curated table the
+``year`` bound, because Spark cannot derive a partition filter on either
+from a predicate on ``date``.  On plain bars the date
 predicate is pushed into the Parquet scan through the deduplication
 aggregate (``date`` is a grouping key).
 """
@@ -28,6 +29,18 @@ def _decade_bound(df: DataFrame, first_year, last_year) -> DataFrame:
     return df
 
 
+def _year_bound(df: DataFrame, first_year, last_year) -> DataFrame:
+    # A stored ``year`` column (the curated table's partition key) gets the
+    # bound explicitly so its folders can be pruned.
+    if "year" not in df.columns:
+        return df
+    if first_year is not None:
+        df = df.where(F.col("year") >= int(first_year))
+    if last_year is not None:
+        df = df.where(F.col("year") <= int(last_year))
+    return df
+
+
 def filter_years(bars: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
     """Bars whose calendar year lies in ``[first_year, last_year]``; either
     bound may be None for an open end."""
@@ -47,7 +60,7 @@ def _as_date(d):
 def filter_dates(bars: DataFrame, start, end) -> DataFrame:
     """Bars with ``start <= date <= end`` (inclusive at both ends)."""
     start, end = _as_date(start), _as_date(end)
-    out = _decade_bound(bars, start.year, end.year)
+    out = _year_bound(_decade_bound(bars, start.year, end.year), start.year, end.year)
     return out.where(F.col("date").between(F.lit(start), F.lit(end)))
 
 

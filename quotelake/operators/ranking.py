@@ -16,8 +16,13 @@ def latest_date(bars: DataFrame) -> DataFrame:
 def latest_snapshot(bars: DataFrame) -> DataFrame:
     """Bars dated on the global latest date; tickers whose last bar is earlier
     drop out.  The latest date is a scalar subquery, evaluated once and applied
-    as a map-side filter."""
-    return bars.where(F.col("date") == latest_date(bars).scalar())
+    as a map-side filter; on a table partitioned by ``year`` the matching year
+    bound lets Spark skip the other year folders."""
+    as_of = latest_date(bars).scalar()
+    rows = bars.where(F.col("date") == as_of)
+    if "year" in bars.columns:
+        rows = rows.where(F.col("year") == F.year(as_of))
+    return rows
 
 
 def rank_by_change(
