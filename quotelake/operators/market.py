@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import (
@@ -80,6 +80,20 @@ def market_overview(
     return window.orderBy("date", "ticker").limit(cap).select(*cols)
 
 
+def last_date_within_cap(rows: DataFrame, cap: int = OVERVIEW_CAP) -> Column:
+    """The last date the first ``cap`` rows in date order can reach, as a
+    scalar: the greatest date with fewer than ``cap`` rows before it.
+
+    Counting rows per date leaves one row per day, so the running total runs
+    over the calendar, not the data.  Cutting rows after this date bounds what
+    a top-``cap`` sort has to gather to ``cap`` plus one day's rows.
+    """
+    per_day = rows.groupBy("date").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    before = per_day.select("date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    return before.where(F.col("_before") < cap).agg(F.max("date")).scalar()
+
+
 def stock_history(
     gold: DataFrame,
     tickers: list[str] | None = None,

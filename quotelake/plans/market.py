@@ -14,6 +14,7 @@ from quotelake.operators.curated import curated_bars, curated_bars_since
 from quotelake.operators.ranking import latest_date
 from quotelake.plans.catalog import LATEST_LISTING_CTE
 from quotelake.plans.feed import DAILY_BARS_CTE
+from quotelake.settings import OVERVIEW_CAP
 from quotelake.sources.tables import read_bar_feed, read_listings
 
 
@@ -23,11 +24,11 @@ def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_rows_since(spark: SparkSession, tables_dir: str, start, end=None) -> DataFrame:
-    """Gold rows dated from ``start`` (a function of the daily bars giving a
-    date column) through ``end`` (a date, optional), with metrics computed
+    """Gold rows dated from ``start`` through ``end`` (each a function of the
+    daily bars giving a date column; ``end`` optional), with metrics computed
     from only the bars their frames read."""
     bars = daily_bars(read_bar_feed(spark, tables_dir))
-    last = F.lit(end) if end is not None else None
+    last = end(bars) if end is not None else None
     return curated_bars_since(bars, read_listings(spark, tables_dir), start(bars), last)
 
 
@@ -53,8 +54,13 @@ def bottom_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First 10,000 curated bars of 2020-01-01..2025-02-23 by date and ticker."""
     start, end = dt.date(2020, 1, 1), dt.date(2025, 2, 23)
-    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(start), end)
-    return market.market_overview(gold, start, end)
+
+    def last_needed(bars: DataFrame):
+        in_window = bars.where(F.col("date").between(F.lit(start), F.lit(end)))
+        return market.last_date_within_cap(in_window, OVERVIEW_CAP)
+
+    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(start), last_needed)
+    return market.market_overview(gold, start, end, OVERVIEW_CAP)
 
 
 def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +70,9 @@ def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_history(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None) -> DataFrame:
     """Curated history from 1990 through the 2020s, missing values as zero."""
-    gold = gold_rows_since(spark, tables_dir, lambda bars: F.lit(dt.date(1990, 1, 1)), dt.date(2029, 12, 31))
+    gold = gold_rows_since(
+        spark, tables_dir, lambda bars: F.lit(dt.date(1990, 1, 1)), lambda bars: F.lit(dt.date(2029, 12, 31))
+    )
     return market.stock_history(gold, tickers)
 
 

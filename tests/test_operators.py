@@ -255,3 +255,16 @@ def test_lookback_limited_metrics_equal_full_history(spark, start_offset):
     full = curated_bars(bars, listings).where(F.col("date") >= start)
     since = curated_bars_since(bars, listings, start)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, since.collect()))
+
+
+@pytest.mark.parametrize("cap,last", [(1, 0), (2, 1), (3, 1), (4, 1), (5, 2), (50, 2)])
+def test_overview_cap_cut_keeps_every_row_the_cap_can_reach(spark, cap, last):
+    rows = bars_of(spark, [(t, day(d), 1.0, 1.0, 1.0, 1.0, 1.0) for d, ts in ((0, "A"), (1, "ABC"), (2, "AB")) for t in ts])
+    cut = rows.select(M.last_date_within_cap(rows, cap).alias("d")).first().d
+    assert cut == day(last)
+    gold = rows.withColumns({c: F.lit(None).cast("double") for c in
+                             ("moving_avg_20", "volatility_20", "moving_avg_50", "volatility_50", "change")})
+    gold = gold.withColumns({"year": F.year("date"), "month": F.month("date"), "day": F.dayofmonth("date")})
+    full = M.market_overview(gold, day(0), day(9), cap).collect()
+    trimmed = M.market_overview(gold.where(F.col("date") <= cut), day(0), day(9), cap).collect()
+    assert full == trimmed
