@@ -241,3 +241,25 @@ def test_landed_files_feed_the_line_parser(spark, scratch):
     assert landed.quarantined_lines(lines).count() == 0
     silver_rows = landing_to_silver(spark, root, os.path.join(scratch, "silver"))
     assert silver_rows.count() == 3 and set(silver_rows.columns) >= {"moving_avg_50", "decade"}
+
+
+def test_backfill_equals_days_loaded_one_at_a_time(spark):
+    folder = tables_dir("sf0.001")
+    feed, listings = read_bar_feed(spark, folder), read_listings(spark, folder)
+    first, last = dt.date(2025, 2, 10), dt.date(2025, 2, 25)
+    whole = load_history(feed, listings, None, first, last)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days)]
+    one_by_one = None
+    for d in days:
+        part = load_history(feed, listings, None, d, d + dt.timedelta(days=1))
+        one_by_one = part if one_by_one is None else one_by_one.unionByName(part)
+    assert whole.count() == one_by_one.count() > 0
+    assert whole.exceptAll(one_by_one).count() == 0
+
+
+def test_curated_rows_ignore_input_order_and_partitioning(spark):
+    folder = tables_dir("sf0.001")
+    feed, listings = read_bar_feed(spark, folder), read_listings(spark, folder)
+    base = curated_bars(daily_bars(feed), listings)
+    shuffled = curated_bars(daily_bars(feed.repartition(7).sortWithinPartitions(F.rand(3))), listings)
+    assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
