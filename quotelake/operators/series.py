@@ -3,7 +3,7 @@ per-ticker metric series used by exploration notebooks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import months_before
@@ -13,13 +13,17 @@ from quotelake.settings import SHORT_FRAME, VOLUME_FRAME
 
 
 def price_series(
-    gold: DataFrame, years: int = 5, moving_avg_20: bool = True, moving_avg_50: bool = True
+    gold: DataFrame,
+    years: int = 5,
+    moving_avg_20: bool = True,
+    moving_avg_50: bool = True,
+    as_of: Column | None = None,
 ) -> DataFrame:
     """Close and the chosen moving averages of every ticker over the ``years``
-    years up to the latest date, both ends included; NULL gaps stay NULL.
-    Metrics come from the full history, so early rows of the window use
-    earlier bars."""
-    as_of = latest_date(gold).scalar()
+    years up to ``as_of`` (default: the latest date in ``gold``), both ends
+    included; NULL gaps stay NULL.  Metrics come from the full history, so
+    early rows of the window use earlier bars."""
+    as_of = latest_date(gold).scalar() if as_of is None else as_of
     in_window = F.col("date").between(months_before(as_of, 12 * years), as_of)
     chosen = [c for c, on in (("moving_avg_20", moving_avg_20), ("moving_avg_50", moving_avg_50)) if on]
     return gold.where(in_window).select("ticker", "date", "close", *chosen)

@@ -36,11 +36,6 @@ def _latest(bars: DataFrame):
     return latest_date(bars).scalar()
 
 
-def _years_before_latest(years: int):
-    # Start of a window of ``years`` years ending on the latest trading day.
-    return lambda bars: months_before(latest_date(bars).scalar(), 12 * years)
-
-
 def top_performers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten largest close-minus-open changes on the latest trading day."""
     return market.rank_performers(gold_rows_since(spark, tables_dir, _latest), descending=True)
@@ -78,7 +73,10 @@ def stock_history(spark: SparkSession, tables_dir: str, tickers: list[str] | Non
 
 def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close and both moving averages over the five years to the latest day."""
-    return series.price_series(gold_rows_since(spark, tables_dir, _years_before_latest(5)))
+    bars = daily_bars(read_bar_feed(spark, tables_dir))
+    as_of = _latest(bars)
+    gold = curated_bars_since(bars, read_listings(spark, tables_dir), months_before(as_of, 60))
+    return series.price_series(gold, years=5, as_of=as_of)
 
 
 def volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:
