@@ -60,9 +60,11 @@ def _half_away_two_decimals(x: Column) -> Column:
 
 
 def format_two_decimals(x: str | Column) -> Column:
-    """Two-decimal text, a leading '-' for negatives, no separators; NULL stays NULL."""
+    """Two-decimal text, a leading '-' for negatives, no separators; NULL stays NULL.
+    Values too large for the decimal route (1e18 and up) are printed directly."""
     x = _col(x)
-    return F.when(x.isNotNull(), _half_away_two_decimals(x).cast("string"))
+    text = F.coalesce(_half_away_two_decimals(x).cast("string"), F.format_string("%.2f", x))
+    return F.when(x.isNotNull(), text)
 
 
 def format_money(x: str | Column) -> Column:

@@ -190,10 +190,10 @@ def test_zero_fill_and_nan_to_null(spark):
 
 
 def test_quote_text_rounds_half_away_from_zero(spark):
-    df = spark.createDataFrame([(1.005,), (-0.125,), (1234567.891,), (None,), (2.0,)], "x DOUBLE")
+    df = spark.createDataFrame([(1.005,), (-0.125,), (1234567.891,), (None,), (2.0,), (1e20,)], "x DOUBLE")
     out = df.select(format_money("x").alias("m"), format_two_decimals("x").alias("t")).collect()
-    assert [r.m for r in out] == ["$1.01", "$-0.13", "$1234567.89", None, "$2.00"]
-    assert [r.t for r in out] == ["1.01", "-0.13", "1234567.89", None, "2.00"]
+    assert [r.m for r in out] == ["$1.01", "$-0.13", "$1234567.89", None, "$2.00", "$100000000000000000000.00"]
+    assert [r.t for r in out] == ["1.01", "-0.13", "1234567.89", None, "2.00", "100000000000000000000.00"]
 
 
 def test_year_and_date_filters(spark):
