@@ -28,8 +28,8 @@ PERFORMER_COLUMNS = (
 
 def rank_performers(day_rows: DataFrame, k: int = RANK_LIMIT, descending: bool = True) -> DataFrame:
     """Rank curated rows of one day by change (NULL changes last, ties to the
-    smaller ticker) and keep ranks 1..k."""
-    return rank_by_change(day_rows, k, descending=descending).select(*PERFORMER_COLUMNS)
+    smaller ticker) and keep ranks 1..k, in rank order."""
+    return rank_by_change(day_rows, k, descending=descending).select(*PERFORMER_COLUMNS).orderBy("rank")
 
 
 def top_performers(gold: DataFrame, k: int = RANK_LIMIT) -> DataFrame:
