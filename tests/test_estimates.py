@@ -78,3 +78,23 @@ def test_close_quartiles_within_rank_error(spark):
             ranks = [i + 1 for i, v in enumerate(values) if v == q]
             assert ranks, (sector, p, q)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1e-9, (sector, p)
+
+
+def test_distinct_tickers_estimate_stays_within_bound_on_large_days(spark):
+    from pyspark.sql import functions as F
+
+    from quotelake.operators.approx import approx_distinct_tickers_by_day
+
+    sizes = {0: 50, 1: 5_000, 2: 60_000}
+    parts = [
+        spark.range(n * 2).select(
+            F.date_add(F.lit("2024-01-01").cast("date"), F.lit(d)).alias("date"),
+            F.concat(F.lit("T"), (F.col("id") % n).cast("string")).alias("ticker"),
+        )
+        for d, n in sizes.items()
+    ]
+    feed = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    got = {(r.date.day - 1): r.tickers_estimate for r in approx_distinct_tickers_by_day(feed).collect()}
+    assert got[0] == 50
+    for d in (1, 2):
+        assert abs(got[d] - sizes[d]) <= 0.05 * sizes[d]
