@@ -19,9 +19,8 @@ from quotelake.settings import LONG_FRAME
 
 METRIC_COLUMNS = ("moving_avg_20", "volatility_20", "moving_avg_50", "volatility_50")
 SILVER_COLUMNS = ("ticker", "date", *BAR_FIELDS, "year", "month", "day", *METRIC_COLUMNS, "decade")
-GOLD_COLUMNS = (
-    "ticker", "date", *BAR_FIELDS, "year", "month", "day", *METRIC_COLUMNS, "change", *DETAIL_FIELDS,
-)
+CURATED_BAR_COLUMNS = ("ticker", "date", *BAR_FIELDS, "year", "month", "day", *METRIC_COLUMNS, "change")
+GOLD_COLUMNS = (*CURATED_BAR_COLUMNS, *DETAIL_FIELDS)
 
 
 def enriched_bars(bars: DataFrame) -> DataFrame:
@@ -29,11 +28,16 @@ def enriched_bars(bars: DataFrame) -> DataFrame:
     return with_rolling_metrics(with_calendar(bars)).select(*SILVER_COLUMNS)
 
 
-def curated_bars(bars: DataFrame, listings: DataFrame) -> DataFrame:
+def curated_bars(bars: DataFrame, listings: DataFrame, fields=DETAIL_FIELDS) -> DataFrame:
     """Gold rows: every daily bar with calendar columns, rolling metrics, daily
-    change and the latest listing's details (NULL when unlisted)."""
+    change and the latest listing's details (NULL when unlisted).
+
+    ``fields`` picks the detail columns to attach; jobs that need none skip
+    the dimension altogether."""
     enriched = with_change(enriched_bars(bars))
-    return attach_details(enriched, listings).select(*GOLD_COLUMNS)
+    if not fields:
+        return enriched.select(*CURATED_BAR_COLUMNS)
+    return attach_details(enriched, listings, tuple(fields)).select(*CURATED_BAR_COLUMNS, *fields)
 
 
 def bars_with_lookback(bars: DataFrame, start: Column, lookback: int = LONG_FRAME - 1) -> DataFrame:
@@ -55,7 +59,7 @@ def bars_with_lookback(bars: DataFrame, start: Column, lookback: int = LONG_FRAM
 
 
 def curated_bars_since(
-    bars: DataFrame, listings: DataFrame, start: Column, end: Column | None = None
+    bars: DataFrame, listings: DataFrame, start: Column, end: Column | None = None, fields=DETAIL_FIELDS
 ) -> DataFrame:
     """Gold rows dated in ``[start, end]`` (``end`` optional), equal to those of
     :func:`curated_bars`, computed from the rows their frames need only.
@@ -65,4 +69,4 @@ def curated_bars_since(
     """
     if end is not None:
         bars = bars.where(F.col("date") <= end)
-    return curated_bars(bars_with_lookback(bars, start), listings).where(F.col("date") >= start)
+    return curated_bars(bars_with_lookback(bars, start), listings, fields).where(F.col("date") >= start)

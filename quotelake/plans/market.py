@@ -11,6 +11,7 @@ from quotelake.operators import approx, market, series
 from quotelake.operators.bars import daily_bars
 from quotelake.functions.values import months_before
 from quotelake.operators.curated import curated_bars, curated_bars_since
+from quotelake.operators.dimension import DETAIL_FIELDS
 from quotelake.operators.ranking import latest_date
 from quotelake.plans.catalog import LATEST_LISTING_CTE
 from quotelake.plans.feed import DAILY_BARS_CTE
@@ -18,18 +19,21 @@ from quotelake.settings import OVERVIEW_CAP
 from quotelake.sources.tables import read_bar_feed, read_listings
 
 
-def gold_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The curated table (Gold) computed from ``bar_feed`` and ``listings``."""
-    return curated_bars(daily_bars(read_bar_feed(spark, tables_dir)), read_listings(spark, tables_dir))
+def gold_rows(spark: SparkSession, tables_dir: str, fields=DETAIL_FIELDS) -> DataFrame:
+    """The curated table (Gold) computed from ``bar_feed`` and ``listings``,
+    with the chosen detail ``fields``."""
+    bars = daily_bars(read_bar_feed(spark, tables_dir))
+    return curated_bars(bars, read_listings(spark, tables_dir), fields)
 
 
-def gold_rows_since(spark: SparkSession, tables_dir: str, start, end=None) -> DataFrame:
+def gold_rows_since(spark: SparkSession, tables_dir: str, start, end=None, fields=()) -> DataFrame:
     """Gold rows dated from ``start`` through ``end`` (each a function of the
     daily bars giving a date column; ``end`` optional), with metrics computed
-    from only the bars their frames read."""
+    from only the bars their frames read; no detail columns unless ``fields``
+    names them."""
     bars = daily_bars(read_bar_feed(spark, tables_dir))
     last = end(bars) if end is not None else None
-    return curated_bars_since(bars, read_listings(spark, tables_dir), start(bars), last)
+    return curated_bars_since(bars, read_listings(spark, tables_dir), start(bars), last, fields)
 
 
 def _latest(bars: DataFrame):
@@ -60,7 +64,7 @@ def market_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sector_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean close per sector on the latest trading day."""
-    return market.sector_performance(gold_rows(spark, tables_dir))
+    return market.sector_performance(gold_rows(spark, tables_dir, ("sector",)))
 
 
 def stock_history(spark: SparkSession, tables_dir: str, tickers: list[str] | None = None) -> DataFrame:
@@ -75,13 +79,13 @@ def price_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Close and both moving averages over the five years to the latest day."""
     bars = daily_bars(read_bar_feed(spark, tables_dir))
     as_of = _latest(bars)
-    gold = curated_bars_since(bars, read_listings(spark, tables_dir), months_before(as_of, 60))
+    gold = curated_bars_since(bars, read_listings(spark, tables_dir), months_before(as_of, 60), fields=())
     return series.price_series(gold, years=5, as_of=as_of)
 
 
 def volume_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trailing-year volume with direction and the 20-bar trailing average."""
-    return series.volume_series(gold_rows(spark, tables_dir))
+    return series.volume_series(gold_rows(spark, tables_dir, ()))
 
 
 def volatility_series(spark: SparkSession, tables_dir: str) -> DataFrame:
