@@ -21,6 +21,21 @@ from quotelake.sources.tables import (
 )
 
 
+# Jobs taking (spark, tables_dir), as the command line lists them.
+JOBS = (
+    "ticker_universe",
+    "ticker_catalog",
+    "ticker_labels",
+    "ticker_details",
+    "with_sector",
+    "orphan_bars",
+    "listing_restatements",
+    "universe_coverage",
+    "earliest_date",
+    "search_tickers",
+)
+
+
 def ticker_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The symbols to ingest: distinct tickers of the dimension, as stored."""
     return D.ticker_universe(read_listings(spark, tables_dir))

@@ -20,6 +20,32 @@ from quotelake.sources.tables import read_bar_feed, read_feed_wide
 BAR_COLUMNS = ("ticker", "date", *BAR_FIELDS)
 
 
+# Jobs taking (spark, tables_dir), as the command line lists them.
+JOBS = (
+    "daily_bars",
+    "latest_date",
+    "distinct_tickers",
+    "sort_history",
+    "union_feeds",
+    "wide_download_to_long",
+    "calendar_columns",
+    "format_quotes",
+    "ticker_history_span",
+    "daily_change",
+    "filter_years",
+    "filter_dates",
+    "filter_ticker",
+    "filter_trailing_year",
+    "zero_fill",
+    "nan_to_null",
+    "latest_snapshot",
+    "invalid_bars",
+    "revised_bars",
+    "prelisting_null_bars",
+    "intraday_snapshot_summary",
+)
+
+
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.daily_bars(read_bar_feed(spark, tables_dir))
 

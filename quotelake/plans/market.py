@@ -19,6 +19,26 @@ from quotelake.settings import OVERVIEW_CAP
 from quotelake.sources.tables import read_bar_feed, read_listings
 
 
+# Jobs taking (spark, tables_dir), as the command line lists them.
+JOBS = (
+    "top_performers",
+    "bottom_performers",
+    "market_overview",
+    "sector_performance",
+    "stock_history",
+    "price_series",
+    "volume_series",
+    "volatility_series",
+    "moving_avg_series",
+    "top_performers_by_day",
+    "bottom_performers_by_day",
+    "sector_performance_by_day",
+    "latest_quotes_table",
+    "approx_distinct_tickers_by_day",
+    "approx_close_quartiles_by_sector",
+)
+
+
 def gold_rows(spark: SparkSession, tables_dir: str, fields=DETAIL_FIELDS) -> DataFrame:
     """The curated table (Gold) computed from ``bar_feed`` and ``listings``,
     with the chosen detail ``fields``."""

@@ -11,6 +11,13 @@ from quotelake.settings import scratch_path
 from quotelake.streaming import landing, quotes
 
 
+# Jobs taking (spark, tables_dir), as the command line lists them.
+JOBS = (
+    "stream_feed_to_bronze",
+    "stream_latest_quotes",
+)
+
+
 def stream_feed_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the deliveries into a fresh landing folder; one row per
     (ticker, date) holding the latest delivery."""
