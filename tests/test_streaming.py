@@ -5,8 +5,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
-
 from quotelake.operators.bars import daily_bars
 from quotelake.sources.tables import read_bar_feed
 from quotelake.streaming import landing, quotes
@@ -15,32 +13,29 @@ from tests.support import tables_dir
 
 
 def _split_feed(spark, scratch, parts):
-    """Write the smallest feed as ``parts`` Parquet files in shuffled order,
-    days mixed across files, so batches hold parts of days."""
-    feed = read_bar_feed(spark, tables_dir("sf0.001")).withColumn("_part", F.abs(F.xxhash64("ticker", "fetched_at")) % parts)
-    folders = []
-    for p in range(parts):
-        folder = os.path.join(scratch, f"feed-part-{p}")
-        feed.where(F.col("_part") == p).drop("_part").coalesce(1).write.parquet(folder)
-        folders.append(folder)
-    return feed.drop("_part"), folders
+    """Write the smallest feed as ``parts`` Parquet files, rows spread by a hash
+    of ticker and receipt time, so batches hold parts of days."""
+    feed = read_bar_feed(spark, tables_dir("sf0.001"))
+    folder = os.path.join(scratch, "feed-parts")
+    feed.repartition(parts, "ticker", "fetched_at").write.parquet(folder)
+    files = sorted(name for name in os.listdir(folder) if name.endswith(".parquet"))
+    return feed, [(folder, name) for name in files]
 
 
-def _move_files(folder, target):
+def _release(files, target):
+    """Make files appear in the stream's source folder."""
     os.makedirs(target, exist_ok=True)
-    for name in sorted(os.listdir(folder)):
-        if name.endswith(".parquet"):
-            os.rename(os.path.join(folder, name), os.path.join(target, f"{os.path.basename(folder)}-{name}"))
+    for folder, name in files:
+        os.rename(os.path.join(folder, name), os.path.join(target, name))
 
 
 def test_stream_landing_survives_restarts(spark, scratch):
-    feed, folders = _split_feed(spark, scratch, 4)
+    feed, files = _split_feed(spark, scratch, 4)
+    assert len(files) >= 3
     source, root, checkpoint = (os.path.join(scratch, n) for n in ("source", "landing", "checkpoint"))
-    for folder in folders[:2]:
-        _move_files(folder, source)
+    _release(files[:2], source)
     landing.stream_to_landing(spark, source, root, checkpoint, max_files_per_trigger=1)
-    for folder in folders[2:]:
-        _move_files(folder, source)
+    _release(files[2:], source)
     landing.stream_to_landing(spark, source, root, checkpoint, max_files_per_trigger=1)
     landing.stream_to_landing(spark, source, root, checkpoint)
     got = landing.read_stream_landing(spark, root).select("ticker", "date", "open", "high", "low", "close", "volume")
@@ -62,12 +57,11 @@ def test_replayed_batch_changes_nothing(spark, scratch):
 
 
 def test_stream_latest_quotes_equals_batch(spark, scratch):
-    feed, folders = _split_feed(spark, scratch, 3)
+    feed, files = _split_feed(spark, scratch, 3)
     source, table, checkpoint = (os.path.join(scratch, n) for n in ("source", "quotes", "checkpoint"))
-    _move_files(folders[0], source)
+    _release(files[:1], source)
     quotes.stream_latest_quotes(spark, source, table, checkpoint, max_files_per_trigger=1)
-    for folder in folders[1:]:
-        _move_files(folder, source)
+    _release(files[1:], source)
     quotes.stream_latest_quotes(spark, source, table, checkpoint, max_files_per_trigger=1)
     got = quotes.read_quotes(spark, table)
     want = latest_quote_per_ticker(feed)
