@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators import dimension as D
 from quotelake.operators.bars import daily_bars
-from quotelake.operators.reshape import wide_to_long
+from quotelake.operators.reshape import wide_groups
 from quotelake.operators.search import search_tickers as search
 from quotelake.operators.series import earliest_dates
 from quotelake.plans.feed import DAILY_BARS_CTE
@@ -79,11 +79,12 @@ def listing_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def universe_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each listed ticker was delivered by the long or the wide feed."""
-    delivered = (
-        read_bar_feed(spark, tables_dir)
-        .select("ticker")
-        .unionByName(wide_to_long(read_feed_wide(spark, tables_dir)).select("ticker"))
+    """Whether each listed ticker was delivered by the long or the wide feed.
+    A wide column group counts as delivered even when all its values are
+    missing, so its tickers come from the download's column names."""
+    wide_tickers = sorted(wide_groups(read_feed_wide(spark, tables_dir).columns))
+    delivered = read_bar_feed(spark, tables_dir).select("ticker").unionByName(
+        spark.createDataFrame([(t,) for t in wide_tickers], "ticker STRING")
     )
     return D.universe_coverage(read_listings(spark, tables_dir), delivered)
 
