@@ -4,7 +4,6 @@ coverage, orphans, restatements and search."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators import dimension as D
