@@ -6,7 +6,10 @@ from __future__ import annotations
 
 import re
 
+from quotelake.operators import market as M
 from quotelake.plans import catalog, feed, market
+from quotelake.plans.publish import publish_curated
+from quotelake.sources.gold import read_gold
 from tests.support import tables_dir
 
 
@@ -44,3 +47,11 @@ def test_no_python_functions_in_market_plans(spark):
     for job in (market.top_performers, market.stock_history, market.volume_series, catalog.search_tickers):
         plan = _plan(job(spark, folder))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_published_table_prunes_year_folders(spark, scratch):
+    path = scratch + "/gold"
+    publish_curated(spark, tables_dir("sf0.001"), path)
+    top = M.top_performers(read_gold(spark, path))
+    assert top.count() == 10
+    assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = year\(", _plan(top))
