@@ -37,3 +37,16 @@ def test_overview_and_rankings_in_order(spark):
     assert len(overview) == 10_000 and overview == sorted(overview)
     for job in (market.top_performers, market.bottom_performers):
         assert [r for (r,) in _keys(job(spark, folder), "rank")] == list(range(1, 11))
+
+
+def test_results_ignore_shuffle_partition_count(spark):
+    folder = tables_dir("sf0.001")
+    jobs = (feed.sort_history, market.top_performers_by_day, feed.distinct_tickers)
+    before = [sorted(map(tuple, job(spark, folder).collect()), key=str) for job in jobs]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        after = [sorted(map(tuple, job(spark, folder).collect()), key=str) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert before == after
