@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import landed
 from quotelake.operators.curated import curated_bars, enriched_bars
 from quotelake.plans.enrich import build_silver, landing_to_silver
-from quotelake.plans.ingest import load_history, missing_tickers
+from quotelake.plans.ingest import land_history, load_history, missing_tickers
 from quotelake.operators.bars import daily_bars
 from quotelake.plans.publish import PUBLISHED_GOLD_SQL, merge_late_deliveries
 from quotelake.sources import exports, gold, landing, silver
@@ -263,3 +263,19 @@ def test_curated_rows_ignore_input_order_and_partitioning(spark):
     base = curated_bars(daily_bars(feed), listings)
     shuffled = curated_bars(daily_bars(feed.repartition(7).sortWithinPartitions(F.rand(3))), listings)
     assert sorted(map(tuple, base.collect()), key=str) == sorted(map(tuple, shuffled.collect()), key=str)
+
+
+def test_land_history_reports_missing_and_exports_sorted_history(spark, scratch):
+    folder = tables_dir("sf0.001")
+    root, report, export = (os.path.join(scratch, n) for n in ("bronze", "missing", "history"))
+    first, last = dt.date(2025, 2, 17), dt.date(2025, 2, 25)
+    landed_rows = land_history(spark, folder, root, first, last, missing_report=report, history_csv=export)
+    expected = load_history(read_bar_feed(spark, folder), read_listings(spark, folder),
+                            spark.read.parquet(f"{folder}/feed_wide.parquet"), first, last)
+    assert landed_rows.count() == expected.count() > 0
+    missing = {r.ticker for r in spark.read.parquet(report).collect()}
+    listed = {r.ticker for r in read_listings(spark, folder).collect()}
+    delivered = {r.ticker for r in read_bar_feed(spark, folder).select("ticker").distinct().collect()}
+    assert missing <= listed and not (missing & delivered)
+    exported = [(r.date, r.ticker) for r in landing.read_history_csv(spark, export).collect()]
+    assert exported == sorted(exported) and len(exported) == expected.count()
