@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotelake.operators import landed
 from quotelake.operators.curated import curated_bars, enriched_bars
 from quotelake.plans.enrich import build_silver, landing_to_silver
-from quotelake.plans.ingest import land_history, load_history, missing_tickers
+from quotelake.plans.ingest import land_day, land_history, load_history, missing_tickers
 from quotelake.operators.bars import daily_bars
 from quotelake.plans.publish import PUBLISHED_GOLD_SQL, merge_late_deliveries
 from quotelake.sources import exports, gold, landing, silver
@@ -279,3 +279,15 @@ def test_land_history_reports_missing_and_exports_sorted_history(spark, scratch)
     assert missing <= listed and not (missing & delivered)
     exported = [(r.date, r.ticker) for r in landing.read_history_csv(spark, export).collect()]
     assert exported == sorted(exported) and len(exported) == expected.count()
+
+
+def test_landing_an_empty_day_changes_nothing(spark, scratch):
+    folder = tables_dir("sf0.001")
+    root = os.path.join(scratch, "bronze")
+    first = sorted(map(tuple, land_day(spark, folder, root, dt.date(2025, 2, 24)).collect()), key=str)
+    assert first
+    holiday = land_day(spark, folder, root, dt.date(2025, 1, 1))
+    assert holiday.count() == 0
+    assert not os.path.exists(landing.day_folder(root, dt.date(2025, 1, 1)))
+    again = land_day(spark, folder, root, dt.date(2025, 2, 24))
+    assert sorted(map(tuple, again.collect()), key=str) == first
