@@ -2,8 +2,8 @@
 
 Menus, footers and notices appear on many documents of one host.  Lines are
 normalised and hashed, the distinct documents holding each are counted per
-host, lines above the limit are removed, and documents that consist mostly of
-such lines are rejected.
+host, lines above the limit are removed, and documents with too
+little else in them are rejected.
 
 Copies of one text must not pass for boilerplate (removing copies is the
 near-duplicate operator's task).  A document is therefore known by its longest
@@ -26,8 +26,8 @@ WINDOW = 5
 # this share of the host's documents if that is more.
 MIN_TEXTS = 10
 HOST_SHARE = 0.001
-# A document is rejected when more than this share of its words goes.
-MAX_REMOVED = 0.5
+# A document is depleted when fewer words than this remain.
+MIN_WORDS = 10
 
 
 def words_of(text: Column) -> Column:
@@ -77,7 +77,7 @@ def screen_lines(
     host: str = "source",
     min_texts: int = MIN_TEXTS,
     host_share: float = HOST_SHARE,
-    max_removed: float = MAX_REMOVED,
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """``documents`` with ``removed_lines`` (hashes of its boilerplate lines, null
     if none), ``removed_words`` and ``depleted``.
@@ -85,8 +85,9 @@ def screen_lines(
     Null and empty texts have no lines and are never depleted.  Documents
     without a host are judged together.  Repeated rows get equal results.
     """
-    row, = free_names(documents, "row_key")
-    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    row, size = free_names(documents, "row_key", "size")
+    # Counted before the join below, so that callers who drop the text never move it.
+    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text")).withColumn(size, F.size(words_of(F.col("text"))))
     frequent = boilerplate_lines(documents, host, min_texts, host_share)
     lines = keyed.select(
         F.col(row).alias("row"), F.col(f"`{host}`").cast("string").alias("host"), F.explode(_lines(F.col("text"))).alias("line")
@@ -106,13 +107,12 @@ def screen_lines(
         F.expr("cast(removed_words / coalesce(copies, 1) as long)").alias("removed_words"),
     )
     own = [c for c in documents.columns if c.lower() not in ("removed_lines", "removed_words", "depleted")]
-    n_words = F.size(words_of(F.col("text")))
     return (
-        keyed.select(*(F.col(f"`{c}`") for c in own), row)
+        keyed.select(*(F.col(f"`{c}`") for c in own), row, size)
         .join(found, row, "left")
         .withColumn("removed_words", F.coalesce("removed_words", F.lit(0)).cast("long"))
-        .withColumn("depleted", (F.col("removed_words") > 0) & (F.col("removed_words") > max_removed * n_words))
-        .drop(row)
+        .withColumn("depleted", (F.col("removed_words") > 0) & (F.col(size) - F.col("removed_words") < min_words))
+        .drop(row, size)
     )
 
 
@@ -149,7 +149,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
         .withColumn("n_dup_lines", (F.size(lines) - F.size(F.array_distinct(lines))).cast("long"))
         .withColumn("n_repeat_words", F.when(repeated, _covered_words(F.col(windows))).otherwise(F.lit(0)).cast("long"))
-        .withColumn("base_failed", (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
+        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words")))
         .drop(words, windows, lines)
     )
 
@@ -180,7 +180,7 @@ def _covered_words(windows: Column) -> Column:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and decide whether the quality rules keep it."""
     documents = read_documents(spark, tables_dir)
-    measured = text_measures(screen_lines(documents.select("doc_id", "source", "text")))
+    measured = screen_lines(text_measures(documents.select("doc_id", "source", "text")))
     return measured.select(
         "doc_id",
         "n_words",
