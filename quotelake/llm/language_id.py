@@ -143,9 +143,17 @@ def train_network(
     ``chars`` characters from the start of each.  Rows without a language or
     text are ignored; without any labelled row every prediction is ``und``.
     """
-    part = labelled.filter("lang is not null and length(text) > 0").select("lang", F.substring("text", 1, chars).alias("text"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    rows = part.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).collect()
+    part = labelled.filter("lang is not null and length(text) > 0")
+    draw = F.pmod(F.xxhash64(*part.columns), F.lit(1_000_000)) / 1_000_000
+    # Thinned to about twice the sample first, so that no task ranks a whole language.
+    sizes = part.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    thinned = (
+        part.select("lang", F.substring("text", 1, chars).alias("text"), draw.alias("draw"))
+        .join(sizes, "lang")
+        .filter(F.col("draw") * F.col("rows") < 2 * per_language)
+    )
+    order = Window.partitionBy("lang").orderBy("draw", "text")
+    rows = thinned.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language).collect()
     rows = sorted((r["lang"], r["text"]) for r in rows if _LETTER.search(r["text"]))
     languages = sorted({lang for lang, _ in rows})
     network = ByteNetwork(languages)
