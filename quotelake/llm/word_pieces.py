@@ -21,6 +21,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -57,7 +58,14 @@ class TokenAutomaton:
         self.ids = vocabulary
         self.labels = {i: token for token, i in [*vocabulary.items(), *special.items()]}
         self.special = special
-        self.longest = max(map(len, vocabulary), default=0)
+        # Every beginning of a token, with the token's id where it is a whole one.
+        self.steps: dict[str, int] = {}
+        for token, i in vocabulary.items():
+            text = token.removesuffix(WORD_END)
+            for end in range(1, len(text) + 1):
+                self.steps.setdefault(text[:end], -1)
+            if text == token:
+                self.steps[token] = i
         self.gadgets: dict[int, tuple[int, int, int]] = {}  # token: when it was made, of what
         self.cuts: dict[tuple[int, int], int] = {}  # arc: when it was cut
         for when, (a, b) in enumerate(merges):
@@ -65,6 +73,12 @@ class TokenAutomaton:
             self.cuts[left, right] = when
             self.gadgets[vocabulary[a + b]] = (when, left, right)
         self.arcs: dict[tuple[int, int], bool] = {}
+        self._encoder: Encoder | None = None
+
+    def encoder(self) -> Encoder:
+        if self._encoder is None:
+            self._encoder = Encoder(self)
+        return self._encoder
 
     def follows(self, state: int, token: int) -> bool:
         """Whether the finished automaton has an arc ``token`` from ``state``."""
@@ -90,21 +104,43 @@ class TokenAutomaton:
         return False
 
     def encode(self, word: str) -> list[int]:
-        """Token ids of one word given in byte symbols, its end not yet marked."""
-        size = len(word)
-        last: list[tuple[int, int]] = [(-1, 0)]  # by end: the path's last token and its start
-        for end in range(1, size + 1):
-            mark = WORD_END if end == size else ""
-            for start in range(max(0, end - self.longest), end):
-                token = self.ids.get(word[start:end] + mark)
-                if token is not None and (start == 0 or self.follows(last[start][0], token)):
-                    last.append((token, start))
-                    break
-        out = []
-        while size:
-            token, size = last[size]
-            out.append(token)
-        return out[::-1]
+        """Token ids of one word given in byte symbols, its end not yet marked.
+
+        Longer tokens are tried first.  At most one path leads to any place in
+        the word, so a place without a way on is closed for good.
+        """
+        size, step, follows = len(word), self.steps.get, self.follows
+        path = [-1]
+        ways: list[list[tuple[int, int]]] = []  # by place on the path: ends and ids of tokens not yet tried
+        places = [0]
+        closed: set[int] = set()
+        at = 0
+        while at < size:
+            if len(ways) < len(places):
+                found = []
+                for end in range(at + 1, size):
+                    token = step(word[at:end])
+                    if token is None:
+                        break
+                    if token >= 0:
+                        found.append((end, token))
+                else:
+                    token = self.ids.get(word[at:] + WORD_END)
+                    if token is not None:
+                        found.append((size, token))
+                ways.append(found)
+            if ways[-1]:
+                end, token = ways[-1].pop()
+                if end not in closed and (at == 0 or follows(path[-1], token)):
+                    path.append(token)
+                    places.append(end)
+                    at = end
+            else:
+                closed.add(places.pop())
+                ways.pop()
+                path.pop()
+                at = places[-1]
+        return path[1:]
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs taken, separated by spaces."""
@@ -127,12 +163,14 @@ def read_vocabulary(spark: SparkSession, path: str) -> TokenAutomaton:
 
 
 class Encoder:
-    """Encodes whole texts; one per Python worker, so that words are remembered."""
+    """Encodes whole texts and remembers words; a Python worker keeps one for all its tasks."""
 
     def __init__(self, automaton: TokenAutomaton):
         self.automaton = automaton
         self.symbols = byte_symbols()
-        self.words: dict[str, tuple[int, ...]] = {}
+        # Token ids as packed 32-bit integers: of words, and of the pieces of rarer ones.
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
         self.special = regex.compile("(" + "|".join(map(regex.escape, automaton.special)) + ")") if automaton.special else None
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -153,13 +191,19 @@ class Encoder:
         return [w for w in _SPACE.split(text) if w] if _CONTROL.search(text) else text.split()
 
     def _remember(self, word: str) -> bytes:
-        ids: list[int] = []
+        found = []
         for piece in _PIECE.findall(word):
-            ids += self.automaton.encode("".join(map(self.symbols.__getitem__, piece.encode())))
+            ids = self.pieces.get(piece)
+            if ids is None:
+                if len(self.pieces) >= KEPT_WORDS:
+                    self.pieces.clear()
+                symbols = "".join(map(self.symbols.__getitem__, piece.encode()))
+                ids = self.pieces[piece] = array("i", self.automaton.encode(symbols)).tobytes()
+            found.append(ids)
         if len(self.words) >= KEPT_WORDS:
             self.words.clear()
-        packed_ids = self.words[word] = np.array(ids, dtype=np.int32).tobytes()
-        return packed_ids
+        ids = self.words[word] = b"".join(found)
+        return ids
 
 
 def encode_texts(documents: DataFrame, automaton: TokenAutomaton) -> DataFrame:
@@ -175,7 +219,7 @@ def encode_texts(documents: DataFrame, automaton: TokenAutomaton) -> DataFrame:
 
     @F.pandas_udf("ids array<int>, text string")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(shared.value)
+        encoder = shared.value.encoder()
         for texts in batches:
             ids = [encoder.encode(text) for text in texts]
             decoded = [shared.value.decode(x.tolist()) for x in ids]
