@@ -65,3 +65,18 @@ def unpacked(df: DataFrame, name: str, columns: list[str]) -> DataFrame:
         return F.col(f"{name}.`{c}`") if c in inside else F.col(f"`{c}`")
 
     return df.select(*(column(c) for c in columns))
+
+
+# Hash slots of the bounded filter below; as many short rows are broadcast at most.
+SLOTS = 1 << 18
+
+
+def rows_of(df: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """``df`` joined with ``ids`` on ``key``, most other rows dropped before the shuffle.
+
+    Rows first pass a filter over hash slots, whose size is fixed.  With very many
+    ids it lets everything through, and the join alone decides.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
+    used = ids.select(slot.alias("slot")).distinct()
+    return df.join(F.broadcast(used), slot == used["slot"], "left_semi").join(ids, key)
