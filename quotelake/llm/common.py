@@ -71,12 +71,17 @@ def unpacked(df: DataFrame, name: str, columns: list[str]) -> DataFrame:
 SLOTS = 1 << 18
 
 
-def rows_of(df: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
-    """``df`` joined with ``ids`` on ``key``, most other rows dropped before the shuffle.
+def split_rows(df: DataFrame, ids: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` whose ``key`` may be among ``ids``, and those where it surely isn't.
 
-    Rows first pass a filter over hash slots, whose size is fixed.  With very many
-    ids it lets everything through, and the join alone decides.
+    Decided by hash slots, whose number is fixed, without a shuffle of ``df``.
+    With very many ids all rows land in the first part.
     """
     slot = F.pmod(F.xxhash64(key), F.lit(SLOTS))
-    used = ids.select(slot.alias("slot")).distinct()
-    return df.join(F.broadcast(used), slot == used["slot"], "left_semi").join(ids, key)
+    used = F.broadcast(ids.select(slot.alias("slot")).distinct())
+    return df.join(used, slot == used["slot"], "left_semi"), df.join(used, slot == used["slot"], "left_anti")
+
+
+def rows_of(df: DataFrame, ids: DataFrame, key: str = "id") -> DataFrame:
+    """``df`` joined with ``ids`` on ``key``; most other rows go before the shuffle."""
+    return split_rows(df, ids, key)[0].join(ids, key)

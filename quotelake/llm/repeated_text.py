@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import bound_batches, packed, read_documents, rows_of, stored, unpacked
+from quotelake.llm.common import bound_batches, packed, read_documents, rows_of, split_rows, stored, unpacked
 
 LENGTH = 200
 GRAM = 64
@@ -214,10 +214,11 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     long = documents.select(F.xxhash64(text).alias("id"), F.octet_length(text).alias("bytes"), text.alias("text")).filter(
         F.col("bytes") >= length
     )
-    copies = stored(long.groupBy("id").agg(F.count(F.lit(1)).alias("copies")), "copies")
-    once = stored(rows_of(long, copies.filter("copies > 1")).groupBy("id").agg(F.first("text").alias("text")), "copied-texts")
-    single = long.join(copies.filter("copies > 1"), "id", "left_anti").select("id", "text")
-    found = repeated_starts(single.unionByName(once), length)
+    copies = stored(long.groupBy("id").agg(F.count(F.lit(1)).alias("copies")).filter("copies > 1"), "copies")
+    several, single = split_rows(long, copies)
+    once = stored(several.groupBy("id").agg(F.first("text").alias("text")), "copied-texts")
+    found = repeated_starts(single.select("id", "text").unionByName(once), length)
+    changed = stored(found.join(copies, "id", "full"), "repeats")
 
     @F.pandas_udf("left binary, removed array<struct<begin:long,end:long>>")
     def cut(values: pd.Series, starts: pd.Series, masks: pd.Series) -> pd.DataFrame:
@@ -229,9 +230,11 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return pd.DataFrame(rows, columns=["left", "removed"])
 
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
+    touched, untouched = split_rows(keyed, changed)
+    nothing = [F.lit(None).cast(changed.schema[c].dataType).alias(c) for c in ("starts", "masks", "copies")]
     result = (
-        keyed.join(found, "id", "left")
-        .join(copies, "id", "left")
+        touched.join(changed, "id", "left")
+        .unionByName(untouched.select("*", *nothing))
         .withColumn("cut", cut("text", "starts", "masks"))
         .withColumn("left", F.when(whole, F.lit(b"")).otherwise(F.col("cut.left")))
         .withColumn(
