@@ -32,6 +32,8 @@ END = b""
 OWN_CLASSES = 64
 ENDINGS = 63
 FREQUENT_WORDS = 100_000
+# A context seen this often is trusted half.
+RARE_CONTEXT = 10
 # Distinct words that a task holds before it passes on their counts.
 HELD_WORDS = 400_000
 
@@ -67,6 +69,8 @@ class LogBilinearModel:
         self.target = rng.normal(0, 0.1, (size, width))
         self.position = np.ones((2, width))
         self.bias = np.zeros(size)
+        self.overall = np.full(size, 1 / size)
+        self.seen = np.zeros(size * size)
 
     def train(self, counts: np.ndarray, steps: int = 1500, batch: int = 512, noise: int = 20, rate: float = 0.02) -> None:
         """Noise-contrastive estimation on ``counts[first, second, next]``.
@@ -81,7 +85,8 @@ class LogBilinearModel:
             return
         seen = np.flatnonzero(totals)
         chance = np.cumsum(totals[seen] / totals.sum())
-        overall = (counts.sum(axis=(0, 1)) + 1.0) / (counts.sum() + self.size)
+        overall = self.overall = (counts.sum(axis=(0, 1)) + 1.0) / (counts.sum() + self.size)
+        self.seen = totals
         self.bias = np.log(overall)
         flat = counts.reshape(-1, self.size)
         offset = np.log(noise * overall)
@@ -110,12 +115,17 @@ class LogBilinearModel:
                 p -= pace * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-10)
 
     def log10_table(self) -> np.ndarray:
-        """Normalised log10 probabilities: a row per pair of classes, a column per next one."""
+        """Normalised log10 probabilities: a row per pair of classes, a column per next one.
+
+        Pairs seldom or never seen in training lean on the overall class frequencies.
+        """
         hidden = (self.context * self.position[0])[:, None] + (self.context * self.position[1])[None]
         scores = hidden.reshape(-1, hidden.shape[-1]) @ self.target.T + self.bias
         scores -= scores.max(axis=1, keepdims=True)
-        scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-        return (scores / math.log(10)).astype(np.float32)
+        chances = np.exp(scores)
+        chances /= chances.sum(axis=1, keepdims=True)
+        trust = (self.seen / (self.seen + RARE_CONTEXT))[:, None]
+        return np.log10(trust * chances + (1 - trust) * self.overall).astype(np.float32)
 
 
 def count_words(documents: DataFrame, training: Column) -> DataFrame:

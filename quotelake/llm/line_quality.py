@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import free_names, packed, read_documents, unpacked
+from quotelake.llm.common import free_names, packed, read_documents, split_rows, stored, unpacked
 
 SPACE = r"[\x20\x09-\x0D]"
 SYMBOLS = "[#*$%&|<>]"
@@ -197,6 +197,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good_documents(documents: DataFrame) -> DataFrame:
     """The documents that pass the rules, without their boilerplate lines."""
     own, original = packed(documents, "doc_id", "text", "source")
-    screened = text_measures(screen_lines(own)).filter(~F.col("base_failed") & ~F.col("depleted"))
-    text = without_lines(F.col("text"), F.col("removed_lines"))
-    return unpacked(screened.withColumn("text", text), original, documents.columns)
+    keyed = own.withColumn("id", F.xxhash64("doc_id", "text"))
+    screened = screen_lines(text_measures(keyed.select("id", "doc_id", "text", "source")))
+    passed = ~F.col("base_failed") & ~F.col("depleted")
+    verdicts = stored(screened.select("id", passed.alias("passed"), "removed_lines"), "line-verdicts")
+    # Most documents pass unchanged; only the others meet their verdict in a shuffle.
+    changes = verdicts.filter(~F.col("passed") | F.col("removed_lines").isNotNull()).dropDuplicates(["id"])
+    touched, untouched = split_rows(keyed, changes)
+    kept = touched.join(changes, "id", "left").filter(F.coalesce("passed", F.lit(True)))
+    changed = kept.withColumn("text", without_lines(F.col("text"), F.col("removed_lines")))
+    return unpacked(changed.select(*own.columns).unionByName(untouched.select(*own.columns)), original, documents.columns)

@@ -266,6 +266,6 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     own, original = packed(documents, "text")
     found = remove_repeated(own)
     # A cut can split a character; its remaining bytes become replacement characters.
-    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.decode("left", F.lit("UTF-8")))
+    text = F.when(F.size("removed") == 0, F.col("text")).otherwise(F.make_valid_utf8(F.col("left").cast("string")))
     kept = found.withColumn("text", text).filter((F.size("removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     return unpacked(kept, original, documents.columns)
