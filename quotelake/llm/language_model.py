@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm.common import bound_batches, packed, read_documents, stored, unpacked
+from quotelake.llm.common import bound_batches, packed, read_documents, stored
 
 # The end of a document is a token like any other; no word is empty.
 END = b""
