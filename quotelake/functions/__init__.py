@@ -1,33 +1 @@
-"""Column expressions used across the operators (JVM-side, codegen friendly)."""
-
-from quotelake.functions.values import (
-    BAR_FIELDS,
-    PRICE_FIELDS,
-    change,
-    decade_of,
-    finite_or_null,
-    format_money,
-    format_two_decimals,
-    months_before,
-    nan_to_null,
-    sector_label,
-    ticker_label,
-    wide_column_ticker,
-    zero_if_missing,
-)
-
-__all__ = [
-    "BAR_FIELDS",
-    "PRICE_FIELDS",
-    "change",
-    "decade_of",
-    "finite_or_null",
-    "format_money",
-    "format_two_decimals",
-    "months_before",
-    "nan_to_null",
-    "sector_label",
-    "ticker_label",
-    "wide_column_ticker",
-    "zero_if_missing",
-]
+"""Column functions shared by the operators."""

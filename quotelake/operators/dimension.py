@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import sector_label, ticker_label
-from quotelake.operators.joins import broadcast_if_small
 
 DETAIL_FIELDS = ("company_name", "sector", "industry")
 
@@ -37,7 +36,7 @@ def attach_details(bars: DataFrame, listings: DataFrame, fields=DETAIL_FIELDS) -
     """Left-join each bar to its ticker's latest listing; bars without a listing
     keep NULL details and no bar is duplicated."""
     dim = latest_listings(listings, fields)
-    return bars.join(broadcast_if_small(dim), "ticker", "left")
+    return bars.join(dim, "ticker", "left")
 
 
 def ticker_labels(tickers: DataFrame, listings: DataFrame) -> DataFrame:
@@ -61,10 +60,10 @@ def universe_coverage(universe: DataFrame, delivered_tickers: DataFrame) -> Data
 
 def orphan_bars(feed: DataFrame, listings: DataFrame) -> DataFrame:
     """Tickers with deliveries but no listing, with their number of distinct
-    bar dates.  The anti-join runs first so only orphan rows are aggregated."""
-    listed = broadcast_if_small(ticker_universe(listings))
-    orphans = feed.select("ticker", "date").join(listed, "ticker", "left_anti")
-    return orphans.groupBy("ticker").agg(F.count_distinct("date").alias("bars"))
+    bar dates.  Dates are counted first, so a ticker with very many deliveries
+    reaches the join as one row."""
+    dates = feed.select("ticker", "date").distinct().groupBy("ticker").agg(F.count("date").alias("bars"))
+    return dates.join(ticker_universe(listings), "ticker", "left_anti")
 
 
 def listing_restatements(listings: DataFrame) -> DataFrame:

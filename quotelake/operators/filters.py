@@ -46,10 +46,11 @@ def filter_years(bars: DataFrame, first_year: int | None, last_year: int | None)
     bound may be None for an open end."""
     year = F.col("year") if "year" in bars.columns else F.year("date")
     out = _decade_bound(bars, first_year, last_year)
+    # The same range in dates, which the scan can apply.
     if first_year is not None:
-        out = out.where(year >= first_year)
+        out = out.where((year >= first_year) & (F.col("date") >= F.lit(dt.date(first_year, 1, 1))))
     if last_year is not None:
-        out = out.where(year <= last_year)
+        out = out.where((year <= last_year) & (F.col("date") <= F.lit(dt.date(last_year, 12, 31))))
     return out
 
 

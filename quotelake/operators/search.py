@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from quotelake.settings import RANK_LIMIT
 
+# Parts among which the searches for one popular text are spread.
+SPREAD = 16
+
 # Text that is NULL, empty or only white space (any Unicode space) matches nothing.
 _BLANK = r"^\s*$"
 
@@ -46,4 +49,7 @@ def search_tickers(searches: DataFrame, symbols: DataFrame, k: int = RANK_LIMIT)
     matches = needles.join(symbol_substrings(symbols.select("ticker").distinct()), "needle")
     w = Window.partitionBy("needle").orderBy("ticker")
     ranked = matches.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return texts.join(ranked, "needle").select("search_id", "rank", "ticker")
+    # Each part gets a copy of the text's result, which has ``k`` rows at most.
+    spread = texts.withColumn("part", F.pmod(F.xxhash64("search_id"), F.lit(SPREAD)).cast("int"))
+    copies = ranked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    return spread.join(copies, ["needle", "part"]).select("search_id", "rank", "ticker")

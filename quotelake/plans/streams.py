@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.plans.feed import DAILY_BARS_CTE
 from quotelake.settings import scratch_path
+from quotelake.sources.tables import stream_path
 from quotelake.streaming import landing, quotes
 
 
@@ -22,14 +23,14 @@ def stream_feed_to_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the deliveries into a fresh landing folder; one row per
     (ticker, date) holding the latest delivery."""
     root = scratch_path(spark, "stream-bronze")
-    landing.stream_to_landing(spark, tables_dir, root, root + "_checkpoint", file_glob="bar_feed.parquet")
+    landing.stream_to_landing(spark, stream_path(tables_dir, "bar_feed"), root, root + "_checkpoint")
     return landing.read_stream_landing(spark, root).select("ticker", "date", *BAR_FIELDS)
 
 
 def stream_latest_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the deliveries into a fresh latest-quote table; one row per ticker."""
     table = scratch_path(spark, "latest-quotes")
-    quotes.stream_latest_quotes(spark, tables_dir, table, table + "_checkpoint", file_glob="bar_feed.parquet")
+    quotes.stream_latest_quotes(spark, stream_path(tables_dir, "bar_feed"), table, table + "_checkpoint")
     return quotes.read_quotes(spark, table)
 
 

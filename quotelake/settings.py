@@ -17,9 +17,6 @@ VOLUME_FRAME = 20
 RANK_LIMIT = 10
 OVERVIEW_CAP = 10_000
 
-# Largest dimension (in rows) that is shipped to every task instead of shuffled.
-BROADCAST_MAX_ROWS = 200_000
-
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for intermediate tables, under the cluster's shared

@@ -7,6 +7,7 @@ upstream type fails at read time instead of deep inside a job.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 BAR_FEED_SCHEMA = (
@@ -24,6 +25,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A pattern that matches the table alone, for a stream over it.
+
+    A file stream takes folders and patterns but no single file; a pattern
+    reads the table whether it is stored as a file or as a folder of parts.
+    """
+    return table_path(tables_dir, name)[:-1] + "[t]"
+
+
+def is_missing(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing exists at its path yet."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema: str | None = None) -> DataFrame:
     reader = spark.read
     if schema is not None:

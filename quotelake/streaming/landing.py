@@ -15,20 +15,24 @@ delivery is lost or applied twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators.bars import latest_deliveries
-from quotelake.sources.landing import day_clustered
-from quotelake.sources.tables import BAR_FEED_SCHEMA
-from quotelake.streaming.staging import staged
+from quotelake.sources.landing import EXACT_CSV, day_clustered
+from quotelake.sources.tables import BAR_FEED_SCHEMA, is_missing
+from quotelake.streaming.staging import Staging
 
 STREAM_LANDING_SCHEMA = (
     "Date DATE, Open DOUBLE, High DOUBLE, Low DOUBLE, Close DOUBLE, Volume DOUBLE, Ticker STRING, "
     "FetchedAt TIMESTAMP"
 )
+# Receipt times keep their microseconds, by which near deliveries are told apart.
+_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# Bars landed without a receipt time rank below every streamed delivery.
+_UNTIMED = "1970-01-01 00:00:00 UTC"
 _MERGED_COLUMNS = ("ticker", "date", *BAR_FIELDS, "fetched_at")
 _MERGED_SCHEMA = (
     "ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
@@ -47,8 +51,10 @@ def _day_keys() -> dict:
 def _read_landed(spark: SparkSession, root: str, with_keys: bool) -> DataFrame:
     keys = ["year", "month", "day"] if with_keys else []
     try:
-        raw = spark.read.schema(STREAM_LANDING_SCHEMA).option("header", True).csv(root)
-    except AnalysisException:
+        raw = spark.read.schema(STREAM_LANDING_SCHEMA).options(**EXACT_CSV, **_TIMES).csv(root)
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         empty = _MERGED_SCHEMA + (", year INT, month INT, day INT" if with_keys else "")
         return spark.createDataFrame([], empty)
     return raw.select(
@@ -67,15 +73,15 @@ def merged_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """The batch's latest deliveries merged with the landed rows of the days
     the batch touches; per ``(ticker, date)`` the latest ``fetched_at`` wins.
 
-    The landed rows are matched on the day folder keys, so Spark can prune
-    the day folders the batch does not touch instead of reading the layer.
+    The batch's days (at most one per trading day) filter the day folders, so
+    no other folder of the layer is read.
     """
     incoming = latest_deliveries(batch)
-    days = incoming.select(
-        F.year("date").alias("year"), F.month("date").alias("month"), F.dayofmonth("date").alias("day")
-    ).distinct()
-    landed = _read_landed(spark, root, with_keys=True).join(days, ["year", "month", "day"], "left_semi")
-    merged = landed.drop("year", "month", "day").unionByName(incoming.select(*_MERGED_COLUMNS))
+    days = [d.year * 10000 + d.month * 100 + d.day for d, in batch.select("date").distinct().collect() if d]
+    folder = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
+    landed = _read_landed(spark, root, with_keys=True).where(folder.isin(days))
+    received = F.coalesce("fetched_at", F.lit(_UNTIMED).cast("timestamp"))
+    merged = landed.withColumn("fetched_at", received).select(*_MERGED_COLUMNS).unionByName(incoming.select(*_MERGED_COLUMNS))
     return latest_deliveries(merged, clean=False)
 
 
@@ -87,7 +93,7 @@ def write_merged_days(merged: DataFrame, root: str) -> None:
     )
     (
         day_clustered(rows).sortWithinPartitions("Ticker")
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**EXACT_CSV, **_TIMES)
         .partitionBy("year", "month", "day").csv(root)
     )
 
@@ -98,23 +104,23 @@ def stream_to_landing(
     landing_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Run the stream from ``source_path`` (Parquet deliveries) until all
     available input is processed, merging every micro-batch into
-    ``landing_root``.  ``source_path`` is a folder; ``file_glob`` optionally
-    limits the files read.  Rerunning resumes from ``checkpoint``."""
+    ``landing_root``.  ``source_path`` is a folder or a pattern.
+    Rerunning resumes from ``checkpoint``."""
     reader = spark.readStream.schema(BAR_FEED_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     stream = reader.parquet(source_path)
 
+    staging = Staging(spark, f"{checkpoint.rstrip('/')}/staging")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{checkpoint.rstrip('/')}/staging/batch={batch_id}"
-        rows = staged(spark, staging, lambda: merged_days(spark, batch, landing_root), _MERGED_SCHEMA)
+        batch.persist()
+        rows = staging.rows(batch_id, lambda: merged_days(spark, batch, landing_root), _MERGED_SCHEMA)
         write_merged_days(rows, landing_root)
+        batch.unpersist()
 
     query = (
         stream.writeStream.foreachBatch(merge)

@@ -10,13 +10,13 @@ the result, and a restart resumes from the checkpoint's state.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from quotelake.functions.values import BAR_FIELDS, finite_or_null
-from quotelake.sources.tables import BAR_FEED_SCHEMA
-from quotelake.streaming.staging import staged
+from quotelake.sources.tables import BAR_FEED_SCHEMA, is_missing
+from quotelake.streaming.staging import Staging
 
 QUOTE_SCHEMA = (
     "ticker STRING, date DATE, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE, "
@@ -40,7 +40,9 @@ def latest_quote_per_ticker(deliveries: DataFrame) -> DataFrame:
 def read_quotes(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.schema(QUOTE_SCHEMA).parquet(path).select(*QUOTE_COLUMNS)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not is_missing(error):
+            raise
         return spark.createDataFrame([], QUOTE_SCHEMA)
 
 
@@ -50,27 +52,23 @@ def stream_latest_quotes(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> None:
     """Run the quote stream from ``source_path`` until all available input is
     processed, keeping ``table_path`` at one row per ticker.  ``source_path``
-    is a folder; ``file_glob`` optionally limits the files read."""
+    is a folder or a pattern."""
     reader = spark.readStream.schema(BAR_FEED_SCHEMA)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob is not None:
-        reader = reader.option("pathGlobFilter", file_glob)
     updates = latest_quote_per_ticker(reader.parquet(source_path))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        staging = f"{checkpoint.rstrip('/')}/staging/batch={batch_id}"
+    staging = Staging(spark, f"{checkpoint.rstrip('/')}/staging")
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
         def build() -> DataFrame:
             kept = read_quotes(spark, table_path).join(batch.select("ticker"), "ticker", "left_anti")
             return kept.unionByName(batch.select(*QUOTE_COLUMNS))
 
-        rows = staged(spark, staging, build, QUOTE_SCHEMA)
-        rows.write.mode("overwrite").parquet(table_path)
+        staging.rows(batch_id, build, QUOTE_SCHEMA).write.mode("overwrite").parquet(table_path)
 
     query = (
         updates.writeStream.outputMode("update").foreachBatch(merge)

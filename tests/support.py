@@ -17,12 +17,22 @@ def tables_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def _sorted_cells(rows) -> list[tuple]:
+    cells = [tuple(_cell(x) for x in row) for row in rows]
+    return sorted(cells, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+
+
 def duckdb_rows(sql: str, folder: str) -> pd.DataFrame:
+    return duckdb_table(sql, folder).to_pandas()
+
+
+def duckdb_table(sql: str, folder: str):
+    """The statement's result as an Arrow table."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in SOURCE_TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con.execute(sql).df()
+    return con.execute(sql).to_arrow_table()
 
 
 def _cell(v):
@@ -61,11 +71,11 @@ def spark_rows(df) -> pd.DataFrame:
 
 def assert_same_rows(df, sql: str, folder: str, rel_tol: float = 1e-9, abs_tol: float = 2e-6) -> None:
     """The Spark DataFrame and the DuckDB statement give the same multiset of rows."""
-    got = spark_rows(df)
-    want = duckdb_rows(sql, folder)
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    cols = list(got.columns)
-    a, b = normalized_rows(got, cols), normalized_rows(want, cols)
+    want = duckdb_table(sql, folder)
+    assert df.columns == want.column_names, (df.columns, want.column_names)
+    # Plain Python values: pandas would turn a missing number into NaN.
+    a = _sorted_cells(tuple(r) for r in df.collect())
+    b = _sorted_cells(tuple(r.values()) for r in want.to_pylist())
     assert len(a) == len(b), f"row count {len(a)} != {len(b)}"
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
