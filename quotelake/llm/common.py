@@ -9,7 +9,8 @@ from quotelake.settings import scratch_path
 from quotelake.sources.tables import read_table
 
 # Text that travels to a Python worker in one Arrow batch.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "4m"
+BATCH_ROWS = 1000
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +30,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def bound_batches(spark: SparkSession) -> None:
-    """Cut Arrow batches by bytes, so very long texts cannot fill a worker's memory."""
+    """Keep Arrow batches small, so texts and what is made of them fit a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 

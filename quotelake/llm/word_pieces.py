@@ -34,8 +34,8 @@ from quotelake.llm.common import bound_batches, free_names, read_documents
 
 WORD_END = "</w>"
 # What a worker remembers: encodings of words, and arcs of the automaton.
-KEPT_WORDS = 200_000
-KEPT_ARCS = 1_000_000
+KEPT_WORDS = 100_000
+KEPT_ARCS = 300_000
 
 _SPACE = regex.compile(r"\p{White_Space}+")
 # Splits that str.split() makes and the vocabulary's own rule does not.
