@@ -33,7 +33,7 @@ _FOLD = bytes(
 )
 _RUN = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-MATCH = "n_words long, first array<int>, last array<int>, items array<string>"
+MATCH = "n_words long, first array<int>, last array<int>, items array<string>, rest string"
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -175,7 +175,8 @@ def match_benchmark(
     documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, words_per_pass: int = WORDS_PER_PASS
 ) -> DataFrame:
     """``documents`` with ``n_words``, ``hit_spans`` (first and last word of each
-    span) and ``hit_items`` (ids of the items found, sorted).
+    span), ``hit_items`` (ids of the items found, sorted) and ``text_without_hits``
+    (null where nothing is hit).
 
     Null and empty texts have no words and no hits; items without words match
     nothing; items without an id are listed as an empty string; items that
@@ -193,6 +194,7 @@ def match_benchmark(
         out.withColumn("n_words", F.col(f"{found}.n_words"))
         .withColumn("hit_spans", spans)
         .withColumn("hit_items", F.col(f"{found}.items"))
+        .withColumn("text_without_hits", F.col(f"{found}.rest"))
         .drop(found)
     )
 
@@ -209,9 +211,12 @@ def _one_pass(documents: DataFrame, items: list[tuple[str, list[bytes]]], window
             spans, items = shared.value.match(words)
             if len(begins):
                 spans = merged([*spans, *zip(map(int, begins), map(int, ends))])
-            rows.append((len(words), [s[0] for s in spans], [s[1] for s in spans], sorted(items.union(known))))
-        return pd.DataFrame(rows, columns=["n_words", "first", "last", "items"])
+            rest = cut_words(text, spans) if spans else None
+            rows.append((len(words), [s[0] for s in spans], [s[1] for s in spans], sorted(items.union(known)), rest))
+        return pd.DataFrame(rows, columns=["n_words", "first", "last", "items", "rest"])
 
+    # Computed once even where a filter on its result follows.
+    match = match.asNondeterministic()
     return documents.withColumn(found, match("text", f"{found}.first", f"{found}.last", f"{found}.items"))
 
 
@@ -269,14 +274,6 @@ def without_benchmark(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     nothing but benchmark passages go.
     """
     own, original = packed(documents, "text")
-
-    @F.pandas_udf("string")
-    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        return pd.Series(
-            [t if s is None else cut_words(t, [(x["first"], x["last"]) for x in s]) for t, s in zip(texts, spans)],
-            dtype=object,
-        )
-
     matched = match_benchmark(own, benchmark).filter(~contaminated() | (hit_words() < F.col("n_words")))
-    text = cut("text", F.when(contaminated(), F.col("hit_spans")))
+    text = F.when(contaminated(), F.col("text_without_hits")).otherwise(F.col("text"))
     return unpacked(matched.withColumn("text", text), original, documents.columns)

@@ -229,12 +229,12 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             rows.append((data, [{"begin": b, "end": e} for b, e in runs]))
         return pd.DataFrame(rows, columns=["left", "removed"])
 
+    # Computed once even where a filter on its result follows.
+    cut = cut.asNondeterministic()
     whole = (F.col("copies") > 1) & (F.col("n_bytes") >= length)
     touched, untouched = split_rows(keyed, changed)
-    nothing = [F.lit(None).cast(changed.schema[c].dataType).alias(c) for c in ("starts", "masks", "copies")]
     result = (
         touched.join(changed, "id", "left")
-        .unionByName(untouched.select("*", *nothing))
         .withColumn("cut", cut("text", "starts", "masks"))
         .withColumn("left", F.when(whole, F.lit(b"")).otherwise(F.col("cut.left")))
         .withColumn(
@@ -244,8 +244,12 @@ def remove_repeated(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             ),
         )
     )
+    same = untouched.withColumn("left", F.col("text").cast("binary")).withColumn(
+        "removed", F.array().cast(result.schema["removed"].dataType)
+    )
     added = ("n_bytes", "removed", "left")
-    return result.select(*(F.col(f"{original}.`{c}`") for c in documents.columns if c not in added), *added)
+    columns = [*(F.col(f"{original}.`{c}`") for c in documents.columns if c not in added), *added]
+    return result.select(*columns).union(same.select(*columns))
 
 
 def document_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
