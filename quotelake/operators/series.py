@@ -3,13 +3,16 @@ per-ticker metric series used by exploration notebooks."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import months_before
+from quotelake.operators.filters import filter_dates
 from quotelake.operators.metrics import with_rolling_metrics
 from quotelake.operators.ranking import latest_date
-from quotelake.settings import SHORT_FRAME, VOLUME_FRAME
+from quotelake.settings import LONG_FRAME, SHORT_FRAME, VOLUME_FRAME
 
 
 def price_series(
@@ -29,17 +32,19 @@ def price_series(
     return gold.where(in_window).select("ticker", "date", "close", *chosen)
 
 
-def volume_series(gold: DataFrame, frame: int = VOLUME_FRAME) -> DataFrame:
+def volume_series(gold: DataFrame, frame: int = VOLUME_FRAME, as_of: dt.date | None = None) -> DataFrame:
     """Trailing-year volume per ticker with its direction against the previous
     bar and the mean of the ``frame`` previous volumes.
 
     The year filter runs *before* the window: the first kept bar of a ticker is
     its ``first`` bar and the average is NULL on the first ``frame`` kept bars.
-    NULL volume reads as 0.
+    NULL volume reads as 0.  The year ends on ``as_of`` (default: the latest date).
     """
+    if as_of is not None:
+        gold = filter_dates(gold, dt.date(as_of.year - 1, 1, 1), as_of)
     rows = gold.select("ticker", "date", F.coalesce("volume", F.lit(0.0)).alias("volume"))
-    as_of = latest_date(rows).scalar()
-    kept = rows.where(F.col("date") > months_before(as_of, 12))
+    last = latest_date(rows).scalar() if as_of is None else F.lit(as_of)
+    kept = rows.where(F.col("date") > months_before(last, 12))
     w = Window.partitionBy("ticker").orderBy("date")
     position = F.row_number().over(w)
     previous = F.lag("volume").over(w)
@@ -56,6 +61,21 @@ def volume_series(gold: DataFrame, frame: int = VOLUME_FRAME) -> DataFrame:
     )
 
 
+def crossovers(gold: DataFrame) -> DataFrame:
+    """Days on which a ticker's 20-bar moving average crossed its 50-bar one.
+
+    Judged from a ticker's 50th bar on.  Averages within one part in a billion
+    count as equal; such days, and days without an average, are passed over.
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    short, long = F.col("moving_avg_20"), F.col("moving_avg_50")
+    apart = F.abs(short - long) > 1e-9 * F.greatest(F.abs(short), F.abs(long))
+    side = F.when((F.row_number().over(w) >= LONG_FRAME) & apart, F.when(short > long, "up").otherwise("down"))
+    before = F.last("direction", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    sides = gold.select("ticker", "date", side.alias("direction"), "close", "moving_avg_20", "moving_avg_50")
+    return sides.withColumn("_before", before).where(F.col("direction") != F.col("_before")).drop("_before")
+
+
 def volatility_series(bars: DataFrame) -> DataFrame:
     """Ticker, date, 20-bar moving average and deviation, by date then ticker."""
     ws = Window.partitionBy("ticker").orderBy("date").rowsBetween(-(SHORT_FRAME - 1), 0)
