@@ -143,7 +143,9 @@ def repeated_starts(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     found = stored(texts.select("id", find_anchors("text").alias("anchors")), "anchors")
     places = found.select("id", F.explode("anchors").alias("anchor"))
     repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    known = places.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
+    # A text that holds an anchor many times meets it once.
+    held = found.select("id", F.explode(F.array_distinct("anchors")).alias("anchor"))
+    known = held.join(repeated, "anchor").groupBy("id").agg(F.collect_set("anchor").alias("anchors"))
 
     @F.pandas_udf("first array<long>, size array<long>, block array<long>, middle array<long>")
     def find_blocks(values: pd.Series, known: pd.Series) -> pd.DataFrame:
