@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 import re
 from collections import Counter
 
@@ -158,6 +159,32 @@ def test_a_large_group_of_near_copies_is_one_component(spark):
     assert [r["doc_id"] for r in found.collect()] == [0]
 
 
+@pytest.mark.parametrize("changes", [lambda i: 4 + i % 6, lambda i: 9 if i % 100 else 2])
+def test_near_copies_without_a_clean_original_equal_an_exact_join(spark, changes):
+    base, rng, count = prose(50, 200).split(), random.Random(5), 1000
+    texts = []
+    for i in range(count):
+        words = list(base)
+        for k in rng.sample(range(200), changes(i)):
+            words[k] = f"x{i}y{k}"
+        texts.append(" ".join(words))
+    sets = [set(zip(w, w[1:])) for w in map(str.split, texts)]
+    label = list(range(count))
+
+    def top(i):
+        while label[i] != i:
+            i = label[i]
+        return i
+
+    for a, b in itertools.combinations(range(count), 2):
+        common = len(sets[a] & sets[b])
+        if 100 * common >= 80 * (len(sets[a]) + len(sets[b]) - common):
+            low, high = sorted((top(a), top(b)))
+            label[high] = low
+    found = near_duplicates.find_near_duplicates(spark.createDataFrame(enumerate(texts), "doc_id long, text string"), shingle=2)
+    assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: top(i) for i in range(count)}
+
+
 def test_components_follow_long_chains(spark):
     links = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {r["component"] for r in near_duplicates.components(links).collect()} == {0}
