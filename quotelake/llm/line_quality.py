@@ -6,9 +6,11 @@ host, lines above the limit are removed, and documents with too
 little else in them are rejected.
 
 Copies of one text must not pass for boilerplate (removing copies is the
-near-duplicate operator's task).  A document is therefore known by its longest
-line: a line counts as boilerplate only if the documents that hold it are
-mostly different texts.
+near-duplicate operator's task).  Beside each line, a document is therefore known
+by its longest other line, and documents known by the same one count as one text.
+A line is boilerplate only if these texts mostly differ in their next longest line
+too, as near copies do not.  Documents that share two long lines and differ only in
+shorter ones are taken for near copies.
 """
 
 from __future__ import annotations
@@ -49,19 +51,29 @@ def boilerplate_lines(
     documents: DataFrame, host: str = "source", min_texts: int = MIN_TEXTS, host_share: float = HOST_SHARE
 ) -> DataFrame:
     """``host``, ``hash``: the lines that too many different texts of a host share."""
-    rows = documents.select(
-        F.col(f"`{host}`").cast("string").alias("host"), _lines(F.col("text")).alias("lines")
-    ).select("host", "lines", F.array_max(F.transform("lines", lambda x: F.struct(x.words, x.hash))).hash.alias("known_by"))
+    by_length = F.sort_array(F.array_distinct(F.transform(_lines(F.col("text")), lambda x: F.struct(x.words, x.hash))), asc=False)
+    rows = documents.select(F.col(f"`{host}`").cast("string").alias("host"), F.transform(by_length, lambda x: x.hash).alias("lines"))
     sizes = rows.groupBy("host").agg(F.count(F.lit(1)).alias("host_documents"))
+    first, second, third = (F.get("lines", F.lit(k)) for k in range(3))
+    place = F.col("place")
     per_text = (
-        rows.select("host", "known_by", F.explode(F.array_distinct(F.transform("lines", lambda x: x.hash))).alias("hash"))
+        rows.select("host", F.slice("lines", 1, 3).alias("lines"), F.posexplode("lines").alias("place", "hash"))
+        .select(
+            "host",
+            "hash",
+            F.when(place == 0, second).otherwise(first).alias("known_by"),
+            F.when(place <= 1, third).otherwise(second).alias("next"),
+        )
         .groupBy("host", "hash", "known_by")
-        .agg(F.count(F.lit(1)).alias("documents"))
+        .agg(F.min("next").alias("next"))
     )
+    # A text without a further line is known by its only other one.
     per_line = (
-        per_text.groupBy("host", "hash")
-        .agg(F.sum("documents").alias("documents"), F.count(F.lit(1)).alias("texts"))
-        .filter((F.col("texts") > min_texts) & (2 * F.col("texts") > F.col("documents")))
+        per_text.groupBy("host", "hash", F.coalesce("next", "known_by").alias("next"))
+        .agg(F.count(F.lit(1)).alias("known"))
+        .groupBy("host", "hash")
+        .agg(F.sum("known").alias("known"), F.count(F.lit(1)).alias("texts"))
+        .filter((F.col("texts") > min_texts) & (2 * F.col("texts") > F.col("known")))
     )
     limit = F.greatest(F.lit(float(min_texts)), host_share * F.col("host_documents"))
     return (

@@ -137,6 +137,17 @@ def test_only_boilerplate_lines_go(spark):
     assert 200 not in kept and kept[201] == notice
 
 
+def test_boilerplate_is_found_on_short_pages_and_beside_copies(spark):
+    notice, footer = prose(60, 22), prose(61, 8)
+    rows = [(i, f"page {i} moved\n{notice}", "short") for i in range(100)]
+    rows += [(1000 + i, f"{prose(200 + i, 30)}\n{prose(400 + i, 20)}\n{footer}", "copied") for i in range(40)]
+    rows += [(2000 + i, f"{prose(62, 30)}\n{prose(63, 20)}\n{footer}", "copied") for i in range(100)]
+    # Near copies, some with a changed longest line.
+    rows += [(3000 + i, f"{prose(64, 30)} {i if i % 5 == 0 else 0}\n{prose(65, 20)}\n{prose(66, 10)}", "near") for i in range(100)]
+    kept = {r["doc_id"]: r["text"] for r in line_quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert kept == {i: text.removesuffix("\n" + footer) for i, text, host in rows if host != "short"}
+
+
 def test_near_duplicates_equal_an_exact_join(documents, empty):
     sets = {}
     for i, text in enumerate(TEXTS):
