@@ -56,12 +56,13 @@ INLINE = frozenset(
     """.split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in an element's class, id or role that mark it as no part of the article.
+# Names in an element's class, id or role that mark it as no part of the article.
+# All words of a name must be among these: "cookie-notice" counts, "has-comments" doesn't.
 MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|disclaimer|gdpr|popup|modal|overlay|"
+    r"(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|cookies?|consent|notice|disclaimer|gdpr|popup|modal|overlay|"
     r"nav\w*|menu|breadcrumbs?|sidebar|aside|widget|related|recommended|share|social|newsletter|subscribe|"
     r"comments?|respond|replies|discussion|disqus|header|masthead|footer|pagination|pager|toolbar|search|login|"
-    r"navigation|complementary|contentinfo|dialog|alert)(?=$|[\s_-])",
+    r"navigation|complementary|contentinfo|dialog|alert)",
     re.IGNORECASE,
 )
 
@@ -85,19 +86,34 @@ class Block:
     in_article: bool
 
 
+def _named(attributes: str) -> bool:
+    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split()
+    parts = [[word for word in re.split("[_-]+", name) if word] for name in names]
+    return any(words and all(map(MARKED.fullmatch, words)) for words in parts)
+
+
 def _marked(attributes: str) -> bool:
     if not attributes or attributes.isspace():
         return False
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes))
-    return bool(MARKED.search(names) or _HIDDEN.search(attributes))
+    return _named(attributes) or bool(_HIDDEN.search(attributes))
 
 
 def text_blocks(page: str) -> list[Block]:
-    """The page's visible blocks in order, without excluded elements."""
+    """The page's visible blocks in order, without excluded elements.
+
+    An article inside an element that only its names exclude, such as a teaser
+    in a list of related pages, counts if the page has no other.
+    """
+    blocks = _blocks(page, False)
+    return blocks if any(b.in_article for b in blocks) else _blocks(page, True)
+
+
+def _blocks(page: str, open_articles: bool) -> list[Block]:
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, excluded, starts an article
     excluded = articles = links = part = at = 0
     pieces: list[tuple[str, bool]] = []
+    by_name: set[int] = set()  # places in open_tags that only names exclude
 
     def flush() -> None:
         if pieces:
@@ -143,8 +159,19 @@ def text_blocks(page: str) -> list[Block]:
         elif tag not in VOID and not m["attributes"].endswith("/"):
             if tag in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and open_tags and open_tags[-1][0] == tag:
                 close(tag)  # their end tags may be left out
-            out = tag in EXCLUDED and not (tag == "header" and articles) or _marked(m["attributes"])
             article = tag in ARTICLE
+            # The page itself and its article are never excluded for their names; comments may be articles within it.
+            whole = tag in ("html", "body") or article and not any(t == "article" for t, _, _ in open_tags)
+            marked = _HIDDEN.search(m["attributes"]) if whole else _marked(m["attributes"])
+            out = tag in EXCLUDED and not (tag == "header" and articles) or bool(marked)
+            if article and open_articles and not out:
+                for i, (t, shut, inner) in enumerate(open_tags):
+                    if shut and i in by_name:
+                        open_tags[i] = (t, False, inner)
+                        excluded -= 1
+            by_name.discard(len(open_tags))
+            if out and tag not in EXCLUDED and not _HIDDEN.search(m["attributes"]):
+                by_name.add(len(open_tags))
             if out or article:
                 part += 1
             open_tags.append((tag, out, article))

@@ -255,6 +255,21 @@ def test_main_text_of_pages(spark):
     assert [r["text"] for r in page_text.extract_text(rows).collect()] == [*pages.values(), ""]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='single-post right-sidebar'><article><p>{}</p></article></body>",
+        "<body class='sidebar'><main class='content has-comments'><p>{}</p></main></body>",
+        "<div class='content share'><article class='notice'><p>{}</p></article></div>",
+        "<body class=header><div class='post has-comments'><p>{}</p></div><div class='comments'><p>{}</p></div></body>",
+        "<div class=related><article>no</article></div><main><article><p>{}</p><article class=comments>no</article></article></main>",
+    ],
+)
+def test_class_names_never_exclude_the_article(page):
+    story = ("the man of the house was in the town and it is said that he had to go to the sea. " * 4).strip()
+    assert page_text.main_text(page.replace("{}", story, 1).replace("{}", "no")) == story
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "The MIT License (MIT)"), ("a/b/x.py", "code"), ("a/b/c/COPYING", "GNU General Public License Version 3, 29 June 2007"),
