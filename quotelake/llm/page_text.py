@@ -6,9 +6,9 @@ text make it content, boilerplate or undecided.  The second pass gives the
 undecided blocks, mostly short ones, the label of their nearest decided
 neighbour in the same part of the page.
 
-The page's own structure limits both passes: elements such as menus, footers or
-forms are never content, and if the page marks its article, the article's text
-is content unless it is a list of links.
+The page's own structure comes first: elements such as menus, footers or forms
+are never content, and if the page marks its article, the article's text
+is content except for runs of links without text of their own.
 """
 
 from __future__ import annotations
@@ -78,12 +78,14 @@ _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|dis
 
 @dataclass
 class Block:
-    """One block of visible text: its part of the page and its linked characters."""
+    """One block of visible text: its part of the page, its linked characters and
+    whether it has links but no words beside them."""
 
     text: str
     linked: int
     part: int
     in_article: bool
+    only_links: bool
 
 
 def _named(attributes: str) -> bool:
@@ -120,7 +122,8 @@ def _blocks(page: str, open_articles: bool) -> list[Block]:
             text = " ".join(html.unescape("".join(t for t, _ in pieces)).split())
             if text:
                 linked = sum(len("".join(html.unescape(t).split())) for t, link in pieces if link)
-                blocks.append(Block(text, linked, part, articles > 0))
+                beside = re.search(r"\w", html.unescape("".join(t for t, link in pieces if not link)))
+                blocks.append(Block(text, linked, part, articles > 0, linked > 0 and not beside))
             pieces.clear()
 
     def close(tag: str) -> None:
@@ -193,17 +196,17 @@ def first_pass(block: Block) -> bool | None:
     if len(block.text) < SHORT:
         return False if links > SOME_LINKS else None
     if stop_words >= MANY_STOP_WORDS and links <= SOME_LINKS:
-        return True if len(block.text) >= LONG or block.in_article else None
+        return True if len(block.text) >= LONG else None
     if stop_words >= FEW_STOP_WORDS and len(block.text) >= LONG:
         return True
-    return None if block.in_article or stop_words >= FEW_STOP_WORDS else False
+    return None if stop_words >= FEW_STOP_WORDS else False
 
 
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label of the nearest decided block in their part.
 
-    The earlier neighbour wins a tie.  Parts without a decided block are content
-    inside an article and boilerplate elsewhere.
+    The earlier neighbour wins a tie.  Parts without a decided block are
+    boilerplate.
     """
     size = len(blocks)
     before: list[int | None] = [None] * size
@@ -216,10 +219,10 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
             elif 0 <= j < size and blocks[j].part == blocks[i].part:
                 near[i] = near[j]
     out = []
-    for i, block in enumerate(blocks):
+    for i in range(size):
         near = [j for j in (before[i], after[i]) if j is not None]
         chosen = min(near, key=lambda j: abs(j - i), default=None)
-        out.append(block.in_article if chosen is None else bool(labels[chosen]))
+        out.append(chosen is not None and bool(labels[chosen]))
     return out
 
 
@@ -227,12 +230,7 @@ def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line."""
     blocks = text_blocks(page or "")
     if any(b.in_article for b in blocks):
-        # Within a marked article only lists of links are boilerplate, and they
-        # decide nothing about the short blocks beside them.
-        blocks = [b for b in blocks if b.in_article]
-        labels = [first_pass(b) for b in blocks]
-        neighbours = [label or None for label in labels]
-        kept = [label is not False and inherited for label, inherited in zip(labels, second_pass(blocks, neighbours))]
+        kept = [b.in_article and not b.only_links for b in blocks]
     else:
         kept = second_pass(blocks, [first_pass(b) for b in blocks])
     return "\n".join(b.text for b, keep in zip(blocks, kept) if keep)

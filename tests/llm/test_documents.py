@@ -270,6 +270,16 @@ def test_class_names_never_exclude_the_article(page):
     assert page_text.main_text(page.replace("{}", story, 1).replace("{}", "no")) == story
 
 
+def test_linked_text_stays_in_an_article():
+    page = (
+        "<article><p>See the <a>full report</a> for details.</p><p>Read <a>what the old man of the town said about the sea and the house</a> now.</p>"
+        "<ul><li><a>Home</a></li><li><a>News</a> | <a>Sport</a></li></ul></article>"
+    )
+    assert page_text.main_text(page) == (
+        "See the full report for details.\nRead what the old man of the town said about the sea and the house now."
+    )
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "The MIT License (MIT)"), ("a/b/x.py", "code"), ("a/b/c/COPYING", "GNU General Public License Version 3, 29 June 2007"),
