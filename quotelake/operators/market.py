@@ -4,6 +4,7 @@ history, quote table and per-day reports."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -116,6 +117,30 @@ def stock_history(
     )
 
 
+def price_responses(gold: DataFrame) -> DataFrame:
+    """The records behind every price request of the dashboard, one row for each.
+
+    ``response`` is the request's path: ``/top-performers``, ``/bottom-performers``,
+    ``/sectors`` or ``/stock/`` and a ticker.  ``position`` is the record's place in it:
+    by rank, sector or date.  Columns that a response doesn't have are NULL.
+    """
+    stock = stock_history(gold).withColumns(
+        {
+            "response": F.concat(F.lit("/stock/"), F.col("ticker")),
+            "position": F.row_number().over(Window.partitionBy("ticker").orderBy("date")),
+        }
+    )
+    # One row for each sector is numbered in one task.
+    sectors = sector_performance(gold).withColumns(
+        {"response": F.lit("/sectors"), "position": F.row_number().over(Window.orderBy("sector"))}
+    )
+    parts = [stock, sectors]
+    for path, ranked in (("/top-performers", top_performers(gold)), ("/bottom-performers", bottom_performers(gold))):
+        parts.append(ranked.withColumnRenamed("rank", "position").withColumn("response", F.lit(path)))
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return union.select("response", "position", *PERFORMER_COLUMNS[1:], "sector")
+
+
 def quote_text(bars: DataFrame) -> DataFrame:
     """Close as '$' and two decimals, change as two decimals (no percent sign)."""
     return bars.select(

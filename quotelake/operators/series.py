@@ -61,8 +61,9 @@ def volume_series(gold: DataFrame, frame: int = VOLUME_FRAME, as_of: dt.date | N
     )
 
 
-def crossovers(gold: DataFrame) -> DataFrame:
-    """Days on which a ticker's 20-bar moving average crossed its 50-bar one.
+def with_crossings(gold: DataFrame) -> DataFrame:
+    """``gold`` with ``crossing``: ``up`` or ``down`` on days on which a ticker's 20-bar
+    moving average crossed its 50-bar one, else NULL.
 
     Judged from a ticker's 50th bar on.  Averages within one part in a billion
     count as equal; such days, and days without an average, are passed over.
@@ -71,9 +72,17 @@ def crossovers(gold: DataFrame) -> DataFrame:
     short, long = F.col("moving_avg_20"), F.col("moving_avg_50")
     apart = F.abs(short - long) > 1e-9 * F.greatest(F.abs(short), F.abs(long))
     side = F.when((F.row_number().over(w) >= LONG_FRAME) & apart, F.when(short > long, "up").otherwise("down"))
-    before = F.last("direction", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    sides = gold.select("ticker", "date", side.alias("direction"), "close", "moving_avg_20", "moving_avg_50")
-    return sides.withColumn("_before", before).where(F.col("direction") != F.col("_before")).drop("_before")
+    before = F.last("_side", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    crossed = F.when(F.col("_side") != F.col("_before"), F.col("_side"))
+    return gold.withColumn("_side", side).withColumn("_before", before).withColumn("crossing", crossed).drop("_side", "_before")
+
+
+def crossovers(gold: DataFrame) -> DataFrame:
+    """Days on which a ticker's 20-bar moving average crossed its 50-bar one."""
+    found = with_crossings(gold.select("ticker", "date", "close", "moving_avg_20", "moving_avg_50"))
+    return found.where(F.col("crossing").isNotNull()).select(
+        "ticker", "date", F.col("crossing").alias("direction"), "close", "moving_avg_20", "moving_avg_50"
+    )
 
 
 def volatility_series(bars: DataFrame) -> DataFrame:

@@ -7,16 +7,29 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import series
+from quotelake.operators import market, series, trading
 from quotelake.operators.filters import filter_dates, filter_ticker
-from quotelake.plans.market import GOLD_CTE
+from quotelake.plans.market import (
+    BOTTOM_PERFORMERS_SQL,
+    GOLD_CTE,
+    SECTOR_PERFORMANCE_SQL,
+    STOCK_HISTORY_SQL,
+    TOP_PERFORMERS_SQL,
+)
 from quotelake.plans.publish import publish_gold
 
 CHART_START = dt.date(2020, 1, 1)
 CHART_END = dt.date(2025, 2, 23)
 
 # Jobs taking (spark, tables_dir), as the command line lists them.
-JOBS = ("dashboard_charts", "moving_avg_crossovers")
+JOBS = (
+    "dashboard_charts",
+    "dashboard_responses",
+    "moving_avg_crossovers",
+    "simulate_trades",
+    "portfolio_growth",
+    "company_comparison",
+)
 
 
 def chart_rows(
@@ -60,6 +73,26 @@ def moving_avg_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.crossovers(publish_gold(spark, tables_dir))
 
 
+def dashboard_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the serving table and answer every price request of the dashboard from it."""
+    return market.price_responses(publish_gold(spark, tables_dir))
+
+
+def simulate_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the serving table and trade every ticker on its moving-average crossings."""
+    return trading.trades(publish_gold(spark, tables_dir))
+
+
+def portfolio_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the serving table and follow each sector's portfolio, held or traded on signals."""
+    return trading.portfolio_growth(publish_gold(spark, tables_dir))
+
+
+def company_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the serving table and compare all companies over its last five years."""
+    return trading.company_comparison(publish_gold(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect, tables registered as views under their own
 # names).  Tests run each statement and compare its rows with the job's.
@@ -83,12 +116,83 @@ UNION ALL SELECT ticker, 'volume', date, volume,
 UNION ALL SELECT ticker, 'avg_volume_20', date, average, NULL FROM volumes WHERE n > 20
 """
 
-MOVING_AVG_CROSSOVERS_SQL = f"""
-WITH {GOLD_CTE},
+# Crossing days of the moving averages, and the statement that lists them.
+CROSSINGS_CTE = """
 numbered AS (SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY date) AS n FROM gold),
 sides AS (
   SELECT *, CASE WHEN moving_avg_20 > moving_avg_50 THEN 'up' ELSE 'down' END AS direction FROM numbered
   WHERE n >= 50 AND abs(moving_avg_20 - moving_avg_50) > 1e-9 * greatest(abs(moving_avg_20), abs(moving_avg_50))),
-steps AS (SELECT *, lag(direction) OVER (PARTITION BY ticker ORDER BY date) AS before FROM sides)
-SELECT ticker, date, direction, close, moving_avg_20, moving_avg_50 FROM steps WHERE direction <> before
+steps AS (SELECT *, lag(direction) OVER (PARTITION BY ticker ORDER BY date) AS before FROM sides),
+crossings AS (SELECT * FROM steps WHERE direction <> before)"""
+
+MOVING_AVG_CROSSOVERS_SQL = f"""
+WITH {GOLD_CTE}, {CROSSINGS_CTE}
+SELECT ticker, date, direction, close, moving_avg_20, moving_avg_50 FROM crossings
+"""
+
+DASHBOARD_RESPONSES_SQL = f"""
+SELECT response, CAST(position AS INTEGER) AS position, ticker, date, open, high, low, close, volume, year, month, day,
+       moving_avg_20, volatility_20, moving_avg_50, volatility_50, change, sector
+FROM (
+  SELECT '/top-performers' AS response, rank AS position, * EXCLUDE (rank) FROM ({TOP_PERFORMERS_SQL})
+  UNION ALL BY NAME
+  SELECT '/bottom-performers' AS response, rank AS position, * EXCLUDE (rank) FROM ({BOTTOM_PERFORMERS_SQL})
+  UNION ALL BY NAME
+  SELECT '/sectors' AS response, row_number() OVER (ORDER BY sector) AS position, * FROM ({SECTOR_PERFORMANCE_SQL})
+  UNION ALL BY NAME
+  SELECT '/stock/' || ticker AS response, row_number() OVER (PARTITION BY ticker ORDER BY date) AS position, *
+  FROM ({STOCK_HISTORY_SQL}))
+"""
+
+# The first bar with an open above 0 after each crossing fills its order.
+SIMULATE_TRADES_SQL = f"""
+WITH {GOLD_CTE}, {CROSSINGS_CTE},
+orders AS (
+  SELECT c.ticker, c.date AS signal, c.direction, min(g.date) AS filled
+  FROM crossings c LEFT JOIN gold g ON g.ticker = c.ticker AND g.date > c.date AND g.open > 0
+  GROUP BY ALL),
+paired AS (SELECT *, lead(filled) OVER (PARTITION BY ticker ORDER BY signal) AS sold FROM orders)
+SELECT p.ticker, filled AS buy_date, b.open AS buy_price, sold AS sell_date, s.open AS sell_price, s.open / b.open - 1 AS gain
+FROM paired p JOIN gold b ON b.ticker = p.ticker AND b.date = filled
+LEFT JOIN gold s ON s.ticker = p.ticker AND s.date = sold
+WHERE direction = 'up' AND filled IS DISTINCT FROM sold
+"""
+
+PORTFOLIO_GROWTH_SQL = f"""
+WITH {GOLD_CTE}, {CROSSINGS_CTE},
+periods AS (SELECT ticker, direction, date AS after, lead(date) OVER (PARTITION BY ticker ORDER BY date) AS until FROM crossings),
+moves AS (
+  SELECT ticker, date, sector, close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS r FROM gold WHERE close > 0),
+owned AS (
+  SELECT m.*, p.ticker IS NOT NULL AS held FROM moves m LEFT JOIN periods p
+    ON p.ticker = m.ticker AND direction = 'up' AND m.date > after AND (until IS NULL OR m.date <= until)
+  WHERE r IS NOT NULL AND sector IS NOT NULL),
+daily AS (
+  SELECT sector, 'hold' AS strategy, date, count(*) AS holdings, avg(r) AS r FROM owned GROUP BY ALL
+  UNION ALL
+  SELECT sector, 'signals', date, count(*) FILTER (WHERE held), coalesce(avg(r) FILTER (WHERE held), 0) FROM owned GROUP BY ALL),
+grown AS (SELECT *, product(1 + r) OVER (PARTITION BY sector, strategy ORDER BY date) AS value FROM daily)
+SELECT sector, strategy, date, holdings, value,
+       greatest(1.0, max(value) OVER (PARTITION BY sector, strategy ORDER BY date)) AS peak
+FROM grown
+"""
+
+COMPANY_COMPARISON_SQL = f"""
+WITH {GOLD_CTE},
+used AS (
+  SELECT * FROM gold WHERE close > 0 AND date BETWEEN (SELECT max(date) FROM gold) - INTERVAL 60 MONTH AND (SELECT max(date) FROM gold)),
+moves AS (
+  SELECT ticker, date, close, sector, close / lag(close) OVER w - 1 AS r, close / max(close) OVER w - 1 AS drawdown
+  FROM used WINDOW w AS (PARTITION BY ticker ORDER BY date)),
+market AS (SELECT date, avg(r) AS m FROM moves WHERE r IS NOT NULL GROUP BY date),
+companies AS (
+  SELECT ticker, max(sector) AS sector, min(v.date) AS first_date, max(v.date) AS last_date,
+         arg_max(close, v.date) / arg_min(close, v.date) - 1 AS total_return, stddev_samp(r) AS return_volatility,
+         min(drawdown) AS max_drawdown,
+         CASE WHEN var_samp(m) FILTER (WHERE r IS NOT NULL) > 0
+              THEN covar_samp(r, m) / var_samp(m) FILTER (WHERE r IS NOT NULL) END AS beta
+  FROM moves v LEFT JOIN market k ON v.date = k.date GROUP BY ticker HAVING count(*) > 1)
+SELECT *, CASE WHEN sector IS NOT NULL THEN
+  CAST(row_number() OVER (PARTITION BY sector ORDER BY total_return DESC, ticker) AS INTEGER) END AS sector_rank
+FROM companies
 """

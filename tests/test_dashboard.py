@@ -12,11 +12,21 @@ from quotelake.plans.publish import publish_curated
 from tests.support import assert_same_rows, tables_dir
 
 
+CASES = [
+    (dashboard.dashboard_charts, dashboard.DASHBOARD_CHARTS_SQL),
+    (dashboard.dashboard_responses, dashboard.DASHBOARD_RESPONSES_SQL),
+    (dashboard.moving_avg_crossovers, dashboard.MOVING_AVG_CROSSOVERS_SQL),
+    (dashboard.simulate_trades, dashboard.SIMULATE_TRADES_SQL),
+    (dashboard.portfolio_growth, dashboard.PORTFOLIO_GROWTH_SQL),
+    (dashboard.company_comparison, dashboard.COMPANY_COMPARISON_SQL),
+]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_rows_equal_the_reference_sql(spark, scale):
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
+def test_rows_equal_the_reference_sql(spark, job, sql, scale):
     folder = tables_dir(scale)
-    assert_same_rows(dashboard.dashboard_charts(spark, folder), dashboard.DASHBOARD_CHARTS_SQL, folder)
-    assert_same_rows(dashboard.moving_avg_crossovers(spark, folder), dashboard.MOVING_AVG_CROSSOVERS_SQL, folder)
+    assert_same_rows(job(spark, folder), sql, folder)
 
 
 def test_chosen_tickers_and_dates_read_only_their_years(spark, scratch):
