@@ -64,9 +64,9 @@ def stream_latest_quotes(
     staging = Staging(spark, f"{checkpoint.rstrip('/')}/staging")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # A ticker's state only moves forward, so the later of both rows is the new one.
         def build() -> DataFrame:
-            kept = read_quotes(spark, table_path).join(batch.select("ticker"), "ticker", "left_anti")
-            return kept.unionByName(batch.select(*QUOTE_COLUMNS))
+            return latest_quote_per_ticker(read_quotes(spark, table_path).unionByName(batch.select(*QUOTE_COLUMNS)))
 
         staging.rows(batch_id, build, QUOTE_SCHEMA).write.mode("overwrite").parquet(table_path)
 

@@ -64,6 +64,7 @@ CASES = [
     (enrich.bronze_to_silver, enrich.BRONZE_TO_SILVER_SQL),
     (publish.publish_gold, publish.PUBLISHED_GOLD_SQL),
     (streams.stream_latest_quotes, streams.LATEST_QUOTES_SQL),
+    (streams.stream_intraday_candles, streams.INTRADAY_CANDLES_SQL),
 ]
 
 

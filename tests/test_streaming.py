@@ -7,7 +7,7 @@ import os
 
 from quotelake.operators.bars import daily_bars
 from quotelake.sources.tables import read_bar_feed
-from quotelake.streaming import landing, quotes
+from quotelake.streaming import candles, landing, quotes
 from quotelake.streaming.quotes import latest_quote_per_ticker
 from tests.support import tables_dir
 
@@ -67,3 +67,20 @@ def test_stream_latest_quotes_equals_batch(spark, scratch):
     want = latest_quote_per_ticker(feed)
     assert got.count() == want.count() == feed.select("ticker").distinct().count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_candles_survive_restarts_and_late_snapshots(spark, scratch):
+    feed, files = _split_feed(spark, scratch, 4)
+    source, table, checkpoint = (os.path.join(scratch, n) for n in ("source", "candles", "checkpoint"))
+    _release(files[:2], source)
+    candles.stream_candles(spark, source, table, checkpoint, max_files_per_trigger=1)
+    _release(files[2:], source)
+    candles.stream_candles(spark, source, table, checkpoint, max_files_per_trigger=1)
+    got = candles.read_candles(spark, table)
+    want = candles.with_volumes(candles.live_candles(feed))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
+    days = got.groupBy("ticker", "date").agg({"volume": "sum"}).collect()
+    totals = feed.where("source = 'live' and not isnan(close) and not isnan(volume) and volume < double('inf') and close < double('inf')")
+    greatest = {(r[0], r[1]): r[2] for r in totals.groupBy("ticker", "date").agg({"volume": "max"}).collect()}
+    assert {(r[0], r[1]): r[2] for r in days} == greatest
