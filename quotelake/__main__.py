@@ -16,12 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.plans import catalog, dashboard, enrich, feed, ingest, market, publish, streams
+from quotelake.plans import audit, catalog, dashboard, enrich, feed, ingest, market, publish, streams
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job that takes ``(spark, tables_dir)``, by name."""
-    modules = (feed, catalog, market, dashboard, ingest, enrich, publish, streams)
+    modules = (feed, catalog, market, dashboard, audit, ingest, enrich, publish, streams)
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in modules:
         for name in getattr(module, "JOBS", ()):
