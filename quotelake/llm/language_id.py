@@ -25,9 +25,9 @@ from quotelake.llm.common import bound_batches, free_names, read_documents
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 LENGTH = 256
-# The labelled sample: documents of each language, and characters of each.
+# The labelled sample: documents of each language, and passages of each, one window long.
 SAMPLE_PER_LANGUAGE = 1000
-SAMPLE_CHARS = 1024
+SAMPLE_PASSAGES = 4
 UNKNOWN = "und"
 
 _LETTER = regex.compile(r"\p{L}")
@@ -135,20 +135,24 @@ class ByteNetwork:
 
 
 def train_network(
-    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, chars: int = SAMPLE_CHARS
+    labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, passages: int = SAMPLE_PASSAGES
 ) -> ByteNetwork:
     """Fit a network to rows of ``text`` and ``lang``.
 
-    Uses at most ``per_language`` rows of each language, chosen by hash, and
-    ``chars`` characters from the start of each.  Rows without a language or
+    Uses at most ``per_language`` rows of each language and ``passages`` from anywhere
+    in each text, both chosen by hash; short texts are used whole.  Rows without a language or
     text are ignored; without any labelled row every prediction is ``und``.
     """
     part = labelled.filter("lang is not null and length(text) > 0")
     draw = F.pmod(F.xxhash64(*part.columns), F.lit(1_000_000)) / 1_000_000
-    # Thinned to about twice the sample first, so that no task ranks a whole language.
-    sizes = part.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    # Thinned to about twice the sample before any shuffle, so that no task gets a whole
+    # language.  The sizes are one row for each language.
+    sizes = F.broadcast(part.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")))
+    places = F.length("text") - LENGTH + 1
+    drawn = [F.substring("text", (F.pmod(F.xxhash64("text", F.lit(k)), places) + 1).cast("int"), F.lit(LENGTH)) for k in range(passages)]
+    text = F.when(F.length("text") <= passages * LENGTH, F.col("text")).otherwise(F.concat_ws(" ", *drawn))
     thinned = (
-        part.select("lang", F.substring("text", 1, chars).alias("text"), draw.alias("draw"))
+        part.select("lang", text.alias("text"), draw.alias("draw"))
         .join(sizes, "lang")
         .filter(F.col("draw") * F.col("rows") < 2 * per_language)
     )

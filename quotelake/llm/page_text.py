@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import pandas as pd
@@ -73,13 +74,22 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+# Hidden elements by attribute, once values are blanked, and by two attributes' values.
+_VALUES = re.compile(r"=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++)")
+_HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
+_HIDDEN_BY_VALUE = re.compile(
+    r"(?:^|\s)(?:aria-hidden\s*=\s*[\"']?true|style\s*=\s*(?:\"[^\"]*display\s*:\s*none|'[^']*display\s*:\s*none))", re.IGNORECASE
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Ids are anchors on headings and sections; only these still mean readers' comments.
+_COMMENT_ID = re.compile(r"comments?|respond|disqus", re.IGNORECASE)
 
 
 @dataclass
 class Block:
     """One block of visible text: its part of the page, its linked characters and
-    whether it has links but no words beside them."""
+    whether it is a run of links without words beside them.  A heading or paragraph
+    that is one link is text."""
 
     text: str
     linked: int
@@ -88,23 +98,33 @@ class Block:
     only_links: bool
 
 
-def _named(attributes: str) -> bool:
-    names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).split()
-    parts = [[word for word in re.split("[_-]+", name) if word] for name in names]
-    return any(words and all(map(MARKED.fullmatch, words)) for words in parts)
+def _named(tag: str, attributes: str) -> bool:
+    if tag in HEADINGS:
+        return False
+    for m in _NAMES.finditer(attributes):
+        is_anchor = tag == "section" and m[0][:2].lower() == "id"
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = [word for word in re.split("[_-]+", name) if word]
+            if words and all(map((_COMMENT_ID if is_anchor else MARKED).fullmatch, words)):
+                return True
+    return False
+
+
+def _is_hidden(attributes: str) -> bool:
+    return bool(_HIDDEN.search(_VALUES.sub("=", attributes)) or _HIDDEN_BY_VALUE.search(attributes))
 
 
-def _marked(attributes: str) -> bool:
+def _marked(tag: str, attributes: str) -> bool:
     if not attributes or attributes.isspace():
         return False
-    return _named(attributes) or bool(_HIDDEN.search(attributes))
+    return _named(tag, attributes) or _is_hidden(attributes)
 
 
 def text_blocks(page: str) -> list[Block]:
     """The page's visible blocks in order, without excluded elements.
 
-    An article inside an element that only its names exclude, such as a teaser
-    in a list of related pages, counts if the page has no other.
+    An article inside a form, or inside an element that only its names exclude, such
+    as a teaser in a list of related pages, counts if the page has no other.
     """
     blocks = _blocks(page, False)
     return blocks if any(b.in_article for b in blocks) else _blocks(page, True)
@@ -113,25 +133,31 @@ def text_blocks(page: str) -> list[Block]:
 def _blocks(page: str, open_articles: bool) -> list[Block]:
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = []  # tag, excluded, starts an article
+    open_of: Counter[str] = Counter()  # open elements of each tag
     excluded = articles = links = part = at = 0
+    anchors = 0  # links begun in this block
     pieces: list[tuple[str, bool]] = []
-    by_name: set[int] = set()  # places in open_tags that only names exclude
+    by_name: set[int] = set()  # places in open_tags that an article inside may open
 
     def flush() -> None:
+        nonlocal anchors
         if pieces:
             text = " ".join(html.unescape("".join(t for t, _ in pieces)).split())
             if text:
                 linked = sum(len("".join(html.unescape(t).split())) for t, link in pieces if link)
                 beside = re.search(r"\w", html.unescape("".join(t for t, link in pieces if not link)))
-                blocks.append(Block(text, linked, part, articles > 0, linked > 0 and not beside))
+                is_text = anchors == 1 and open_tags and (open_tags[-1][0] == "p" or open_tags[-1][0] in HEADINGS)
+                blocks.append(Block(text, linked, part, articles > 0, linked > 0 and not beside and not is_text))
             pieces.clear()
+        anchors = 0
 
     def close(tag: str) -> None:
         nonlocal excluded, articles, part
-        if not any(tag == t for t, _, _ in open_tags):
+        if not open_of[tag]:
             return
         while open_tags:
             t, out, article = open_tags.pop()
+            open_of[t] -= 1
             excluded -= out
             articles -= article
             part += out or article
@@ -147,11 +173,12 @@ def _blocks(page: str, open_articles: bool) -> list[Block]:
             continue
         if tag == "a":
             links = 0 if m["end"] else 1
+            anchors += links
         if tag in INLINE:
             if tag == "br" and not excluded:
                 pieces.append((" ", False))
-            if not (m["attributes"] and not m["end"] and tag not in VOID and _marked(m["attributes"])) and not (
-                m["end"] and any(t == tag for t, _, _ in open_tags)
+            if not (m["attributes"] and not m["end"] and tag not in VOID and _marked(tag, m["attributes"])) and not (
+                m["end"] and open_of[tag]
             ):
                 continue
         else:
@@ -164,20 +191,22 @@ def _blocks(page: str, open_articles: bool) -> list[Block]:
                 close(tag)  # their end tags may be left out
             article = tag in ARTICLE
             # The page itself and its article are never excluded for their names; comments may be articles within it.
-            whole = tag in ("html", "body") or article and not any(t == "article" for t, _, _ in open_tags)
-            marked = _HIDDEN.search(m["attributes"]) if whole else _marked(m["attributes"])
-            out = tag in EXCLUDED and not (tag == "header" and articles) or bool(marked)
+            whole = tag in ("html", "body") or article and not open_of["article"]
+            marked = _is_hidden(m["attributes"]) if whole else _marked(tag, m["attributes"])
+            out = tag in EXCLUDED and not (tag == "header" and articles) or marked
             if article and open_articles and not out:
-                for i, (t, shut, inner) in enumerate(open_tags):
-                    if shut and i in by_name:
-                        open_tags[i] = (t, False, inner)
+                for i in by_name:
+                    if i < len(open_tags) and open_tags[i][1]:
+                        open_tags[i] = (open_tags[i][0], False, open_tags[i][2])
                         excluded -= 1
+                by_name.clear()
             by_name.discard(len(open_tags))
-            if out and tag not in EXCLUDED and not _HIDDEN.search(m["attributes"]):
+            if out and (tag == "form" or tag not in EXCLUDED) and not _is_hidden(m["attributes"]):
                 by_name.add(len(open_tags))
             if out or article:
                 part += 1
             open_tags.append((tag, out, article))
+            open_of[tag] += 1
             excluded += out
             articles += article
     if at < len(page) and not excluded:

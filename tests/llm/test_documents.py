@@ -9,6 +9,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -280,6 +281,35 @@ def test_linked_text_stays_in_an_article():
     )
 
 
+def test_names_and_values_that_mean_nothing_keep_the_text():
+    said = "the man of the house said that it was in the town and he had to go to the sea"
+    for page, text in {
+        f"<article><p>{said}</p><section id='discussion'><p>{said}</p></section></article>": f"{said}\n{said}",
+        f"<article><h1 class='header'>Title</h1><p>{said}</p></article>": f"Title\n{said}",
+        "<article><p>We walked to <a title='The hidden valley'>the valley</a> today.</p></article>": "We walked to the valley today.",
+        f"<article><h2><a>A linked title</a></h2><p><a>{said}</a></p><p><a>Home</a> | <a>News</a></p></article>": f"A linked title\n{said}",
+        f"<form><div><article><p>{said}</p></article></div></form>": said,
+        f"<article class='w-full hidden md:block'><p>{said}</p><p hidden>no</p><p style='display: none'>no</p></article>": said,
+        f"<article><p>{said}</p><section id='comments'><p>no</p></section></article>": said,
+    }.items():
+        assert page_text.main_text(page) == text
+
+
+def test_deeply_nested_pages_take_no_longer_than_long_ones():
+    begin = time.process_time()
+    assert page_text.main_text("<article>" + "<div>" * 100_000 + "text" + "</div></b></i>" * 100_000) == "text"
+    assert time.process_time() - begin < 20
+
+
+def test_languages_are_learned_from_the_whole_text(spark):
+    # Every text opens with the same long made-up header; only what follows tells the languages apart.
+    header = "lorem ipsum dolor sit amet " * 60
+    words = {"aa": ["gato", "perro", "casa", "luna"], "bb": ["schule", "hund", "strasse", "mond"]}
+    rows = [(i, lang, header + " ".join(w[(i * k) % 4] for k in range(1, 900))) for i in range(60) for lang, w in words.items()]
+    network = language_id.train_network(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert [p for p, _ in network.predict(["luna casa gato perro luna casa", "hund schule mond strasse hund"])] == ["aa", "bb"]
+
+
 def test_licences_are_inherited_from_the_nearest_folder(spark):
     files = [
         ("a/LICENSE", "The MIT License (MIT)"), ("a/b/x.py", "code"), ("a/b/c/COPYING", "GNU General Public License Version 3, 29 June 2007"),
