@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import landed
 from quotelake.operators.curated import curated_bars, enriched_bars
+from quotelake.operators.reshape import wide_groups
 from quotelake.plans.enrich import build_silver, landing_to_silver
 from quotelake.plans.ingest import land_day, land_history, load_history, missing_tickers
 from quotelake.operators.bars import daily_bars
@@ -275,8 +276,10 @@ def test_land_history_reports_missing_and_exports_sorted_history(spark, scratch)
     assert landed_rows.count() == expected.count() > 0
     missing = {r.ticker for r in spark.read.parquet(report).collect()}
     listed = {r.ticker for r in read_listings(spark, folder).collect()}
-    delivered = {r.ticker for r in read_bar_feed(spark, folder).select("ticker").distinct().collect()}
-    assert missing <= listed and not (missing & delivered)
+    in_range = read_bar_feed(spark, folder).where((F.col("date") >= F.lit(first)) & (F.col("date") < F.lit(last)))
+    delivered = {r.ticker for r in in_range.select("ticker").distinct().collect()}
+    # The wide download has rows in the range, so it delivers all of its tickers.
+    assert missing == listed - delivered - set(wide_groups(spark.read.parquet(f"{folder}/feed_wide.parquet").columns))
     exported = [(r.date, r.ticker) for r in landing.read_history_csv(spark, export).collect()]
     assert exported == sorted(exported) and len(exported) == expected.count()
 
