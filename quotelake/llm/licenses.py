@@ -1,7 +1,8 @@
 """Licences of files, from notices in the files and licence files beside them.
 
-Every line or paragraph that mentions a licence is compared with templates of
-common licences by the cosine of sparse TF-IDF vectors.  A file's own notices
+Every line, sentence and paragraph that mentions a licence is compared with templates
+of common licences by the cosine of sparse TF-IDF vectors.  An SPDX tag names its licence
+itself.  A file's own notices
 decide; a file without one inherits the licence of the nearest folder above it
 that holds a licence file (or one found for a ``README``).
 
@@ -20,7 +21,10 @@ MIN_COSINE = 0.5
 # Files whose licence holds for everything in their folder.
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense|readme)([._-].*)?$"
 # Words of which a passage must hold one to be compared.
-MENTION = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|public domain|all rights"
+MENTION = r"(?i)licen[cs]|copyright|permission|warrant|redistribut|public domain|all rights|creative commons"
+TAG = r"SPDX-License-Identifier:\s*([A-Za-z0-9.+-]*[A-Za-z0-9+])"
+# Holders say this beside any licence, so it counts only where nothing else is named.
+RESERVED = "Proprietary"
 
 # The usual notices of common licences, by their SPDX identifiers.
 TEMPLATES = {
@@ -46,8 +50,22 @@ TEMPLATES = {
     "GPL-2.0": [
         "This work is licensed under the GNU General Public License, version 2",
         "GNU General Public License Version 2, June 1991",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+        "or (at your option) any later version",
     ],
     "LGPL-3.0": ["GNU Lesser General Public License Version 3, 29 June 2007"],
+    "AGPL-3.0": [
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version",
+    ],
+    "ISC": [
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
@@ -61,7 +79,7 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
     "Unlicense": ["This is free and unencumbered software released into the public domain"],
-    "Proprietary": ["All rights reserved"],
+    RESERVED: ["All rights reserved"],
 }
 
 
@@ -90,7 +108,10 @@ def notices(files: DataFrame, templates: dict[str, list[str]] | None = None, min
     """
     spark = files.sparkSession
     weights = template_weights(spark, templates or TEMPLATES)
-    lines = files.select("path", F.explode(F.split("text", "\n")).alias("line")).filter(F.col("line").rlike(MENTION))
+    # Headers run over several lines, so whole paragraphs count beside lines.
+    mentioning = files.select("path", "text").filter(F.col("text").rlike(MENTION))
+    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n[^\w\n]*\n")))
+    lines = mentioning.select("path", F.explode(parts).alias("line")).filter(F.col("line").rlike(MENTION))
     # A notice may stand among other text on its line: each sentence counts too.
     passages = lines.select(
         "path", F.explode(F.array_distinct(F.concat(F.array("line"), F.split("line", r"(?<=[.;:])\s+(?=[A-Z])")))).alias("passage")
@@ -112,10 +133,16 @@ def notices(files: DataFrame, templates: dict[str, list[str]] | None = None, min
         .filter(F.col("cosine") >= min_cosine)
     )
     best = cosines.groupBy("passage").agg(F.max(F.struct("cosine", "licence")).alias("best"))
+    tagged = lines.select(
+        "path", F.lit(1.0).alias("cosine"), F.regexp_replace(F.regexp_extract("line", TAG, 1), "-(only|or-later)$", "").alias("licence")
+    ).filter("licence <> ''")
+    # A tag is no passage to compare: its words are the same for every licence.
+    compared = passages.filter(~F.contains("passage", F.lit("spdx-license-identifier"))).join(best, "passage").select("path", "best.cosine", "best.licence")
+    ranked = F.struct((F.col("licence") != RESERVED).alias("names_one"), F.col("cosine"), F.col("licence"))
     return (
-        passages.join(best, "passage")
+        compared.unionByName(tagged)
         .groupBy("path")
-        .agg(F.max("best").alias("best"))
+        .agg(F.max(ranked).alias("best"))
         .select("path", F.col("best.licence").alias("licence"), F.col("best.cosine").alias("cosine"))
     )
 

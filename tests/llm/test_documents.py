@@ -322,6 +322,28 @@ def test_licences_are_inherited_from_the_nearest_folder(spark):
     }
 
 
+def test_usual_headers_name_their_licence(spark):
+    gpl = (
+        "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+        "# the Free Software Foundation; either version 2 of the License, or\n# (at your option) any later version.\n#\n# More.\nimport os\n"
+    )
+    isc = (
+        "Copyright (c) 2020, Someone\n\nPermission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby\n"
+        "granted, provided that the above copyright notice and this permission notice appear in all copies."
+    )
+    bsd = "Copyright 2020 Someone. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    wanted = {
+        "// SPDX-License-Identifier: MIT": "MIT", "/* SPDX-License-Identifier: Apache-2.0 */": "Apache-2.0", "# SPDX-License-Identifier: Zlib": "Zlib",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE\nVersion 3, 19 November 2007": "AGPL-3.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0", gpl: "GPL-2.0", gpl.replace("version 2", "version 3"): "GPL-3.0",
+        isc: "ISC", bsd: "BSD-3-Clause", "(c) Someone. All rights reserved.": "Proprietary", "GNU General Public License Version 2, June 1991": "GPL-2.0",
+    }
+    files = spark.createDataFrame([(f"{i}/x", text) for i, text in enumerate(wanted)], "path string, text string")
+    found = {r["path"]: r["licence"] for r in licenses.scan_licences(files).collect()}
+    assert found == {f"{i}/x": licence for i, licence in enumerate(wanted.values())}
+    assert licenses.scan_licences(files.limit(0)).count() == 0
+
+
 def test_clashing_columns_pass_through(spark):
     rows = spark.createDataFrame([(1, prose(1, 40), "h", 5, 0.5, "r", "f", 3), (2, None, None, None, None, None, None, None)], CLASHING)
     benchmark = spark.createDataFrame([(1, "nothing here")], "item_id long, text string")
