@@ -116,9 +116,12 @@ def notices(files: DataFrame, templates: dict[str, list[str]] | None = None, min
     passages = lines.select(
         "path", F.explode(F.array_distinct(F.concat(F.array("line"), F.split("line", r"(?<=[.;:])\s+(?=[A-Z])")))).alias("passage")
     ).filter(F.col("passage").rlike(MENTION))
-    passages = passages.select("path", F.lower("passage").alias("passage"))
-
-    terms = passages.select("passage").distinct().select("passage", F.explode(_terms(F.col("passage"))).alias("term"))
+    # A tag is no passage to compare: its words are the same for every licence.
+    passages = passages.select("path", F.lower("passage").alias("text")).filter(~F.contains("text", F.lit("spdx-license-identifier")))
+    # From here on a short digest stands for the text, which may be long.
+    passages = passages.withColumn("passage", F.md5("text"))
+    distinct = passages.groupBy("passage").agg(F.first("text").alias("text"))
+    terms = distinct.select("passage", F.explode(_terms(F.col("text"))).alias("term"))
     counts = terms.groupBy("passage", "term").agg(F.count(F.lit(1)).alias("n"))
     known = weights.select("term", "idf").distinct()
     rare = F.log(F.lit(float(sum(map(len, (templates or TEMPLATES).values())) + 1))) + 0.1
@@ -136,8 +139,7 @@ def notices(files: DataFrame, templates: dict[str, list[str]] | None = None, min
     tagged = lines.select(
         "path", F.lit(1.0).alias("cosine"), F.regexp_replace(F.regexp_extract("line", TAG, 1), "-(only|or-later)$", "").alias("licence")
     ).filter("licence <> ''")
-    # A tag is no passage to compare: its words are the same for every licence.
-    compared = passages.filter(~F.contains("passage", F.lit("spdx-license-identifier"))).join(best, "passage").select("path", "best.cosine", "best.licence")
+    compared = passages.select("path", "passage").join(best, "passage").select("path", "best.cosine", "best.licence")
     ranked = F.struct((F.col("licence") != RESERVED).alias("names_one"), F.col("cosine"), F.col("licence"))
     return (
         compared.unionByName(tagged)
