@@ -1,17 +1,18 @@
 """Scoring documents with a log-bilinear language model.
 
-The model gives every token a normalised probability in two steps: the chance
-of the token's *class* after the two tokens before it, times the token's share
-of its class.  The most frequent words are classes of their own; the other
-words share a class by their last two bytes.
-
-The class step is a log-bilinear neural model: context vectors, scaled by
-position, predict the vector of the next class.  It is trained in numpy by
-noise-contrastive estimation on class counts gathered from the whole training
-corpus, and normalised by one batched matrix product over all contexts.
-
-Counts of frequent words travel to every task (their number is bounded);
-documents' rarer words are joined with the full table of counts.
+Every frequent word of the corpus has vectors of its own: one for each of the two
+places before a token, and one as the token to predict.  The vectors of the two words
+before a token add up and are multiplied with the vector of each word that may
+follow.  Only words too rare for this share a vector, by their last two bytes; such
+a word then gets its share of the training tokens with that ending.
+
+The model learns from the whole training corpus by noise-contrastive estimation.
+Every task trains on its own texts, and the vectors are averaged after each round.
+The chances of a token add up to one: the sum over all words that may follow is the
+product of two matrices of exponentials, computed once for all pairs of words before it.
+
+The vocabulary grows with the cube root of the training tokens, up to the frequent words
+that travel to every task; documents' other words are joined with the full table of counts.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,18 @@ from quotelake.llm.common import bound_batches, packed, read_documents, stored
 
 # The end of a document is a token like any other; no word is empty.
 END = b""
-OWN_CLASSES = 64
-ENDINGS = 63
+# Words with vectors of their own, for each cube root of the training tokens.
+WORDS_PER_ROOT = 16
+# Of these, the most frequent also have vectors of their own as words before a token.
+CONTEXT_WORDS = 1500
+ENDINGS = 255
 FREQUENT_WORDS = 100_000
-# A context seen this often is trusted half.
-RARE_CONTEXT = 10
 # Distinct words that a task holds before it passes on their counts.
 HELD_WORDS = 400_000
+# Each round trains on its share of the documents; smaller corpora than this are read repeatedly.
+ROUNDS = 4
+FEW_TOKENS = 4_000_000
+MOST_REPEATS = 10
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -45,87 +52,96 @@ def tokens_of(text: str | None) -> list[bytes]:
     return [*(text or "").encode("utf-8", "replace").translate(_LOWER).split(), END]
 
 
-class WordClasses:
-    """Maps words to class numbers: frequent words, then endings, then all others."""
+class Vocabulary:
+    """Numbers for words: each frequent word its own, then one for each ending, then one for all others."""
 
-    def __init__(self, words: list[bytes], endings: list[bytes]):
+    def __init__(self, words: list[bytes], endings: list[bytes], context_words: int = CONTEXT_WORDS):
         self.words = {w: i for i, w in enumerate([END, *(w for w in words if w != END)])}
         self.endings = {e: i for i, e in enumerate(endings, len(self.words))}
         self.rest = len(self.words) + len(self.endings)
         self.size = self.rest + 1
+        # As words before a token, less frequent ones are known by their ending too.
+        known = min(context_words, len(self.words))
+        by_ending = [self.endings.get(w[-2:], self.rest) for w in list(self.words)[known:]]
+        shared = np.array([*by_ending, *range(len(self.words), self.size)], dtype=np.int64)
+        self.context = np.concatenate([np.arange(known), shared - len(self.words) + known])
+        self.contexts = known + len(self.endings) + 1
 
     def of(self, tokens: Iterable[bytes]) -> np.ndarray:
         own, ending, rest = self.words.get, self.endings.get, self.rest
         return np.array([c if (c := own(w)) is not None else ending(w[-2:], rest) for w in tokens], dtype=np.int64)
 
+    def places(self, found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The contexts two and one before each token; texts begin after two ends."""
+        before = np.concatenate([[0, 0], self.context[found]])
+        return before[:-2], before[1:-1]
+
 
 class LogBilinearModel:
-    """Predicts a class from the two before it."""
-
-    def __init__(self, size: int, width: int = 32, seed: int = 3):
-        rng = np.random.default_rng(seed)
-        self.size = size
-        self.context = rng.normal(0, 0.1, (size, width))
-        self.target = rng.normal(0, 0.1, (size, width))
-        self.position = np.ones((2, width))
-        self.bias = np.zeros(size)
-        self.overall = np.full(size, 1 / size)
-        self.seen = np.zeros(size * size)
-
-    def train(self, counts: np.ndarray, steps: int = 1500, batch: int = 512, noise: int = 20, rate: float = 0.02) -> None:
-        """Noise-contrastive estimation on ``counts[first, second, next]``.
-
-        Each step tells the classes seen after a batch of contexts from
-        ``noise`` draws of the overall class distribution.  The draws enter by
-        their expected number, which is exact and has no sampling error.
-        """
-        rng = np.random.default_rng(4)
-        totals = counts.sum(axis=2).ravel()
-        if not totals.sum():
-            return
-        seen = np.flatnonzero(totals)
-        chance = np.cumsum(totals[seen] / totals.sum())
-        overall = self.overall = (counts.sum(axis=(0, 1)) + 1.0) / (counts.sum() + self.size)
-        self.seen = totals
-        self.bias = np.log(overall)
-        flat = counts.reshape(-1, self.size)
-        offset = np.log(noise * overall)
-        params = [self.context, self.target, self.position, self.bias]
-        first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
-        one = np.eye(self.size)
-        for step in range(1, steps + 1):
-            rows = seen[np.minimum(np.searchsorted(chance, rng.random(batch)), len(seen) - 1)]
-            data = flat[rows] / totals[rows][:, None]
-            a, b = np.divmod(rows, self.size)
-            va, vb = self.context[a], self.context[b]
-            hidden = va * self.position[0] + vb * self.position[1]
-            true = 1 / (1 + np.exp(offset - (hidden @ self.target.T + self.bias)))
-            error = (noise * overall * true - data * (1 - true)) / batch
-            back = error @ self.target
-            grads = [
-                one[a].T @ (back * self.position[0]) + one[b].T @ (back * self.position[1]),
-                error.T @ hidden,
-                np.stack([(back * va).sum(axis=0), (back * vb).sum(axis=0)]),
-                error.sum(axis=0),
-            ]
-            pace = rate * (1 - step / (steps + 1))
-            for p, g, m, v in zip(params, grads, first, second):
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                p -= pace * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-10)
-
-    def log10_table(self) -> np.ndarray:
-        """Normalised log10 probabilities: a row per pair of classes, a column per next one.
-
-        Pairs seldom or never seen in training lean on the overall class frequencies.
+    """Predicts a token from the two before it.
+
+    ``vectors`` has a row for each context two places before, one place before, and for
+    each token to predict.  The last component is 1 in a sum of two contexts, and the
+    token's own weight.
+    """
+
+    def __init__(self, contexts: int, frequencies: np.ndarray, width: int = 24, seed: int = 3):
+        self.contexts = contexts
+        self.frequencies = (frequencies + 0.5) / (frequencies + 0.5).sum()
+        rows = 2 * contexts + len(frequencies)
+        self.vectors = np.random.default_rng(seed).normal(0, 0.1, (rows, width + 1)).astype(np.float32)
+        self.vectors[: 2 * contexts, -1] = 0.5
+        self.vectors[2 * contexts :, -1] = np.log(self.frequencies)
+
+    def train(
+        self, first: np.ndarray, second: np.ndarray, found: np.ndarray, squares: np.ndarray,
+        rng: np.random.Generator, rate: float, batch: int = 1024, noise: int = 64,
+    ) -> None:
+        """Noise-contrastive estimation: tell each token from ``noise`` draws of the overall frequencies.
+
+        The tokens of a batch share their draws.  ``squares`` holds each row's squared
+        gradients so far, which shorten its steps.
         """
-        hidden = (self.context * self.position[0])[:, None] + (self.context * self.position[1])[None]
-        scores = hidden.reshape(-1, hidden.shape[-1]) @ self.target.T + self.bias
-        scores -= scores.max(axis=1, keepdims=True)
-        chances = np.exp(scores)
-        chances /= chances.sum(axis=1, keepdims=True)
-        trust = (self.seen / (self.seen + RARE_CONTEXT))[:, None]
-        return np.log10(trust * chances + (1 - trust) * self.overall).astype(np.float32)
+        begin = 2 * self.contexts
+        drawn = np.cumsum(self.frequencies)
+        offset = np.log(noise * self.frequencies).astype(np.float32)
+        order = rng.permutation(len(found))
+        for at in range(0, len(order), batch):
+            part = order[at : at + batch]
+            a, b, w = first[part], second[part] + self.contexts, found[part]
+            other = np.minimum(np.searchsorted(drawn, rng.random(noise)), len(drawn) - 1)
+            hidden = self.vectors[a] + self.vectors[b]
+            true, false = self.vectors[begin + w], self.vectors[begin + other]
+            missed = 1 / (1 + np.exp((hidden * true).sum(axis=1) - offset[w]))[:, None]
+            fooled = 1 / (1 + np.exp(offset[other] - hidden @ false.T))
+            back = missed * true - fooled @ false
+            back[:, -1] = 0
+            rows = np.concatenate([a, b, begin + w, begin + other])
+            steps = np.concatenate([back, back, missed * hidden, -(fooled.T @ hidden)])
+            by_row = np.argsort(rows, kind="stable")
+            rows = rows[by_row]
+            starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            rows, steps = rows[starts], np.add.reduceat(steps[by_row], starts)
+            squares[rows] += (steps * steps).mean(axis=1)
+            self.vectors[rows] += rate * steps / np.sqrt(squares[rows])[:, None]
+
+    def log_sums(self, block: int = 4096) -> np.ndarray:
+        """For each pair of contexts, the logarithm of the sum over all tokens that may follow."""
+        n = self.contexts
+        first, second, target = self.vectors[:n], self.vectors[n : 2 * n], self.vectors[2 * n :]
+        most = [np.full(n, -np.inf, np.float32) for _ in range(2)]
+        blocks = [target[i : i + block].T for i in range(0, len(target), block)]
+        for t in blocks:
+            most = [np.maximum(m, (side @ t).max(axis=1)) for m, side in zip(most, (first, second))]
+        sums = np.zeros((n, n))
+        for t in blocks:
+            sums += np.exp(first @ t - most[0][:, None]) @ np.exp(second @ t - most[1][:, None]).T
+        return (np.log(np.maximum(sums, 1e-300)) + most[0][:, None] + most[1][None]).astype(np.float32)
+
+    def log_chances(self, first: np.ndarray, second: np.ndarray, found: np.ndarray, log_sums: np.ndarray) -> np.ndarray:
+        """The logarithm of each token's chance after its contexts."""
+        hidden = self.vectors[first] + self.vectors[second + self.contexts]
+        return np.einsum("ij,ij->i", hidden, self.vectors[found + 2 * self.contexts]) - log_sums[first, second]
 
 
 def count_words(documents: DataFrame, training: Column) -> DataFrame:
@@ -153,80 +169,115 @@ def count_words(documents: DataFrame, training: Column) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("n_train").alias("n_train"), F.sum("n_all").alias("n_all"))
 
 
-def choose_classes(counts: DataFrame, own: int = OWN_CLASSES, endings: int = ENDINGS) -> WordClasses:
-    """The most frequent training words, and the most frequent endings of the others."""
-    top = [bytes(r["word"]) for r in counts.orderBy(F.desc("n_train"), "word").limit(own).collect()]
-    others = counts.filter(~F.col("word").isin(top)) if top else counts
-    common = (
-        others.groupBy(F.substring("word", -2, 2).alias("ending"))
-        .agg(F.sum("n_train").alias("n"))
-        .orderBy(F.desc("n"), "ending")
-        .limit(endings)
+def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> dict[bytes, int]:
+    """The training counts of the most frequent words, at most ``most`` of them.
+
+    Words are taken by steps of frequency, so that none needs to be sorted.
+    """
+    step = F.floor(8 * F.log2("n_all"))
+    sizes = counts.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("step")).collect()
+    total, last = 0, None
+    for r in sizes:
+        total += r["n"]
+        if total > most:
+            break
+        last = r["step"]
+    if last is None:
+        return {}
+    table = counts.filter(step >= last).select("word", "n_train").toArrow()
+    return dict(zip(table["word"].to_pylist(), table["n_train"].to_pylist()))
+
+
+def choose_vocabulary(counts: DataFrame, frequent: dict[bytes, int]) -> tuple[Vocabulary, np.ndarray]:
+    """The vocabulary, and for each of its numbers the training tokens and the distinct words."""
+    # There are at most 65,793 endings of up to two bytes.
+    totals = (
+        counts.filter("n_train > 0")
+        .groupBy(F.substring("word", -2, 2).alias("ending"))
+        .agg(F.sum("n_train").alias("n"), F.count(F.lit(1)).alias("v"))
         .collect()
     )
-    return WordClasses(top, [bytes(r["ending"]) for r in common])
-
-
-def class_sizes(counts: DataFrame, classes: WordClasses) -> np.ndarray:
-    """For each class, its tokens and its distinct words in the training corpus."""
-
-    def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros((2, classes.size))
-        for batch in batches:
-            found = classes.of(map(bytes, batch["word"]))
-            totals[0] += np.bincount(found, batch["n_train"], classes.size)
-            totals[1] += np.bincount(found, batch["n_train"] > 0, classes.size)
-        yield pd.DataFrame({"k": np.arange(classes.size), "n": totals[0].astype(np.int64), "v": totals[1].astype(np.int64)})
-
-    sums = counts.select("word", "n_train").mapInPandas(label, "k long, n long, v long").groupBy("k").agg(F.sum("n"), F.sum("v"))
-    out = np.zeros((2, classes.size))
-    for k, n, v in sums.collect():
-        out[:, k] = n, v
-    return out
-
-
-def class_counts(texts: DataFrame, classes: WordClasses) -> np.ndarray:
-    """How often each class follows each pair of classes, over the whole training corpus."""
-    size = classes.size
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals = np.zeros(size**3, dtype=np.int64)
-        for batch in batches:
-            codes = [_codes(classes.of(tokens_of(text)), size) for text in batch["text"]]
-            if codes:
-                totals += np.bincount(np.concatenate(codes), minlength=size**3)
-        found = np.flatnonzero(totals)
-        yield pd.DataFrame({"code": found, "n": totals[found]})
-
-    sums = texts.select("text").mapInPandas(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
-    table = sums.toArrow()
-    out = np.zeros(size**3)
-    out[table["code"].to_numpy()] = table["n"].to_numpy()
-    return out.reshape(size, size, size)
-
-
-def _codes(found: np.ndarray, size: int) -> np.ndarray:
-    """Each class with the two before it in one number; texts begin after two ends."""
-    padded = np.concatenate([[0, 0], found])
-    return (padded[:-2] * size + padded[1:-1]) * size + found
+    left = {bytes(r["ending"]): np.array([r["n"], r["v"]]) for r in totals}
+    size = math.ceil(WORDS_PER_ROOT * sum(int(x[0]) for x in left.values()) ** (1 / 3))
+    ends = left.pop(END, np.zeros(2))
+    words = sorted((w for w, n in frequent.items() if n and w != END), key=lambda w: (-frequent[w], w))[:size]
+    for w in words:
+        left[w[-2:]] -= [frequent[w], 1]
+    endings = sorted((e for e in left if left[e][1]), key=lambda e: (-left[e][0], e))
+    vocabulary = Vocabulary(words, endings[:ENDINGS])
+    sizes = np.zeros((2, vocabulary.size), dtype=np.int64)
+    sizes[:, 0] = ends
+    sizes[:, 1 : len(words) + 1] = [frequent[w] for w in words], [1] * len(words)
+    for e in endings:
+        sizes[:, vocabulary.endings.get(e, vocabulary.rest)] += left[e]
+    return vocabulary, sizes
+
+
+def train_model(texts: DataFrame, vocabulary: Vocabulary, frequencies: np.ndarray, rate: float = 0.1) -> LogBilinearModel:
+    """A model that has learned from every token of ``texts``.
+
+    Each round starts all tasks from the same vectors and averages theirs, weighted
+    by how often a task has met the word.
+    """
+    model = LogBilinearModel(vocabulary.contexts, frequencies)
+    total = int(frequencies.sum())
+    if not total:
+        return model
+    repeats = min(MOST_REPEATS, math.ceil(FEW_TOKENS / total))
+    names = [f"v{i}" for i in range(model.vectors.shape[1])]
+    schema = ", ".join(["row int", "n long", *(f"{c} float" for c in names)])
+    for turn in range(ROUNDS):
+
+        def learn(batches: Iterator[pd.DataFrame], turn: int = turn, start: np.ndarray = model.vectors) -> Iterator[pd.DataFrame]:
+            own = LogBilinearModel(vocabulary.contexts, frequencies)
+            own.vectors = start.copy()
+            squares = np.full(len(start), 1.0, dtype=np.float32)
+            met = np.zeros(len(start), dtype=np.int64)
+            rng = np.random.default_rng([turn, TaskContext.get().partitionId()])
+            for batch in batches:
+                parts = [vocabulary.of(tokens_of(text)) for text in batch["text"]]
+                if not parts:
+                    continue
+                places = [vocabulary.places(p) for p in parts]
+                first, second = (np.concatenate([p[k] for p in places]) for k in range(2))
+                found = np.concatenate(parts)
+                for _ in range(repeats):
+                    own.train(first, second, found, squares, rng, rate)
+                rows = np.concatenate([first, second + own.contexts, found + 2 * own.contexts])
+                met += np.bincount(rows, minlength=len(met))
+            rows = np.flatnonzero(met)
+            out = pd.DataFrame(own.vectors[rows], columns=names)
+            out.insert(0, "n", met[rows])
+            out.insert(0, "row", rows.astype(np.int32))
+            yield out
+
+        share = texts.select("text", F.monotonically_increasing_id().alias("i")).filter(F.col("i") % ROUNDS == turn)
+        mean = [(F.sum(F.col(c).cast("double") * F.col("n")) / F.sum("n")).alias(c) for c in names]
+        table = share.select("text").mapInPandas(learn, schema).groupBy("row").agg(*mean).toPandas()
+        vectors = model.vectors.copy()
+        vectors[table["row"].to_numpy()] = table[names].to_numpy(dtype=np.float32)
+        model.vectors = vectors
+    return model
 
 
 class Scorer:
     """What every task needs to score documents, except the counts of rare words."""
 
-    def __init__(self, classes: WordClasses, model: LogBilinearModel, sizes: np.ndarray, frequent: dict[bytes, int]):
-        self.classes, self.model, self.frequent = classes, model, frequent
-        self.share = np.log10(sizes.sum(axis=0) + 1)  # of a class: its tokens, its words and one for unseen words
-        self._table: np.ndarray | None = None
+    def __init__(self, vocabulary: Vocabulary, model: LogBilinearModel, sizes: np.ndarray, frequent: dict[bytes, int]):
+        self.vocabulary, self.model, self.frequent = vocabulary, model, frequent
+        self.log_sums = model.log_sums()
+        # A word's share is its count plus one in the tokens of its number, where others share that
+        # number also in its distinct words and one unseen word.
+        own = np.arange(vocabulary.size) < len(vocabulary.words)
+        self.share = np.log10(sizes[0] + 1 + np.where(own, 0, sizes[1]))
 
     def score(self, text: str | None) -> tuple[int, int, float, float, list[bytes], list[int]]:
         """Tokens, known frequent tokens, the sum of log10(count + 1) over frequent
-        tokens, the log10 probability of the classes, and the rare words with counts."""
-        if self._table is None:
-            self._table = self.model.log10_table().ravel()
+        tokens, the log10 chance of the vocabulary's numbers, and the rare words with counts."""
         tokens = tokens_of(text)
-        found = self.classes.of(tokens)
-        chance = float(self._table[_codes(found, self.classes.size)].sum(dtype=float) - self.share[found].sum())
+        found = self.vocabulary.of(tokens)
+        chances = self.model.log_chances(*self.vocabulary.places(found), found, self.log_sums)
+        chance = float(chances.sum(dtype=float) / math.log(10) - self.share[found].sum())
         counts = [self.frequent.get(w, -1) for w in tokens]
         known = np.array(counts)
         rare = Counter(w for w, n in zip(tokens, counts) if n < 0)
@@ -245,14 +296,11 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
     spark = documents.sparkSession
     bound_batches(spark)
     counts = stored(count_words(documents, training), "word-counts")
-    classes = choose_classes(counts)
-    sizes = class_sizes(counts, classes)
-    model = LogBilinearModel(classes.size)
-    model.train(class_counts(documents.filter(training), classes))
-    frequent = counts.orderBy(F.desc("n_all"), "word").limit(FREQUENT_WORDS).toArrow()
-    known = dict(zip(frequent["word"].to_pylist(), frequent["n_train"].to_pylist()))
-    shared = spark.sparkContext.broadcast(Scorer(classes, model, sizes, known))
-    train_tokens, vocabulary = (int(x) for x in sizes.sum(axis=1))
+    frequent = frequent_words(counts)
+    vocabulary, sizes = choose_vocabulary(counts, frequent)
+    model = train_model(documents.filter(training), vocabulary, sizes[0])
+    shared = spark.sparkContext.broadcast(Scorer(vocabulary, model, sizes, frequent))
+    train_tokens, distinct = (int(x) for x in sizes.sum(axis=1))
 
     kind = "n_tokens long, n_known long, logs double, classes double, rare array<binary>, times array<long>"
 
@@ -276,7 +324,7 @@ def score_documents(documents: DataFrame, training: Column) -> DataFrame:
         .agg(F.sum("times").alias("rare_known"), F.sum(F.col("times") * F.log10(F.col("n_train") + 1)).alias("rare_logs"))
     )
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0))
-    everything = math.log10(train_tokens + vocabulary + 1)
+    everything = math.log10(train_tokens + distinct + 1)
     added = {
         "n_tokens": F.col("n_tokens"),
         "n_known": F.col("n_known") + F.coalesce("rare_known", F.lit(0)),

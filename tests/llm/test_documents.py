@@ -12,6 +12,7 @@ import re
 import time
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -227,11 +228,40 @@ def test_language_model_is_normalised_and_beats_frequencies(spark, empty):
         assert r["n_known"] == sum(counts[w] > 0 for w in tokens)
     held = [r for r in found if r["doc_id"] % 5 == 0]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
-    table = language_model.LogBilinearModel(9).log10_table()
-    assert abs((10.0**table).sum(axis=1) - 1).max() < 1e-5
+    by_text = {}
+    for r in found:
+        assert math.isclose(by_text.setdefault(dict(rows)[r["doc_id"]] or "", r["score"]), r["score"], rel_tol=1e-6)
     assert language_model.score_documents(empty, F.lit(True)).count() == 0
 
 
+def test_chances_of_the_next_word_add_up_to_one():
+    model = language_model.LogBilinearModel(5, np.array([40, 30, 0, 5, 5, 1, 9]))
+    rng = np.random.default_rng(1)
+    first, second = rng.integers(0, 5, 3000), rng.integers(0, 5, 3000)
+    found = (first + second) % 7
+    squares = np.ones(len(model.vectors), np.float32)
+    for _ in range(50):
+        model.train(first, second, found, squares, rng, 0.1)
+    sums = model.log_sums(block=3)
+    for a, b in itertools.product(range(5), repeat=2):
+        chances = np.exp(model.log_chances(np.full(7, a), np.full(7, b), np.arange(7), sums))
+        assert abs(chances.sum() - 1) < 1e-4
+        assert chances.argmax() == (a + b) % 7
+
+
+def test_words_with_equal_endings_are_told_apart(spark):
+    """The texts are made up; both words before "lake" are equally frequent."""
+    rows = [(i, "red boating lake" if i % 2 else "blue hunting wood", "x") for i in range(400)]
+    rows += [(1000, "red boating lake", "x"), (1001, "red hunting lake", "x"), (1002, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, score string")
+    scored = language_model.score_documents(documents, F.col("doc_id") < 1000)
+    assert scored.columns == ["doc_id", "text", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    score = {r["doc_id"]: r["score"] for r in scored.filter("doc_id >= 1000").collect()}
+    assert score[1000] > score[1001] + 0.5
+    unlearned = language_model.score_documents(documents, F.lit(False)).first()
+    assert (unlearned["n_known"], unlearned["train_tokens"], unlearned["base_score"]) == (0, 0, 0.0)
+
+
 def test_languages_are_told_apart(spark, documents, empty):
     words = {"aa": ["gato", "perro", "casa", "luna"], "bb": ["schule", "hund", "strasse", "mond"]}
     rows = [(i, lang, " ".join(w[(i * k) % 4] for k in range(1, 30))) for i in range(60) for lang, w in words.items()]
