@@ -85,7 +85,7 @@ class LogBilinearModel:
     token's own weight.
     """
 
-    def __init__(self, contexts: int, frequencies: np.ndarray, width: int = 24, seed: int = 3):
+    def __init__(self, contexts: int, frequencies: np.ndarray, width: int = 16, seed: int = 3):
         self.contexts = contexts
         self.frequencies = (frequencies + 0.5) / (frequencies + 0.5).sum()
         rows = 2 * contexts + len(frequencies)
@@ -112,16 +112,15 @@ class LogBilinearModel:
             other = np.minimum(np.searchsorted(drawn, rng.random(noise)), len(drawn) - 1)
             hidden = self.vectors[a] + self.vectors[b]
             true, false = self.vectors[begin + w], self.vectors[begin + other]
-            missed = 1 / (1 + np.exp((hidden * true).sum(axis=1) - offset[w]))[:, None]
+            missed = 1 / (1 + np.exp(np.einsum("ij,ij->i", hidden, true) - offset[w]))[:, None]
             fooled = 1 / (1 + np.exp(offset[other] - hidden @ false.T))
             back = missed * true - fooled @ false
             back[:, -1] = 0
             rows = np.concatenate([a, b, begin + w, begin + other])
             steps = np.concatenate([back, back, missed * hidden, -(fooled.T @ hidden)])
-            by_row = np.argsort(rows, kind="stable")
-            rows = rows[by_row]
-            starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-            rows, steps = rows[starts], np.add.reduceat(steps[by_row], starts)
+            rows, place = np.unique(rows, return_inverse=True)
+            cells = (place[:, None] * steps.shape[1] + np.arange(steps.shape[1])).ravel()
+            steps = np.bincount(cells, steps.ravel()).reshape(len(rows), -1).astype(np.float32)
             squares[rows] += (steps * steps).mean(axis=1)
             self.vectors[rows] += rate * steps / np.sqrt(squares[rows])[:, None]
 

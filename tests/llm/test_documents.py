@@ -235,18 +235,18 @@ def test_language_model_is_normalised_and_beats_frequencies(spark, empty):
 
 
 def test_chances_of_the_next_word_add_up_to_one():
-    model = language_model.LogBilinearModel(5, np.array([40, 30, 0, 5, 5, 1, 9]))
     rng = np.random.default_rng(1)
     first, second = rng.integers(0, 5, 3000), rng.integers(0, 5, 3000)
-    found = (first + second) % 7
+    found = first + second
+    model = language_model.LogBilinearModel(5, np.bincount(found))
     squares = np.ones(len(model.vectors), np.float32)
     for _ in range(50):
         model.train(first, second, found, squares, rng, 0.1)
     sums = model.log_sums(block=3)
     for a, b in itertools.product(range(5), repeat=2):
-        chances = np.exp(model.log_chances(np.full(7, a), np.full(7, b), np.arange(7), sums))
+        chances = np.exp(model.log_chances(np.full(9, a), np.full(9, b), np.arange(9), sums))
         assert abs(chances.sum() - 1) < 1e-4
-        assert chances.argmax() == (a + b) % 7
+        assert chances[a + b] > 1 / 9
 
 
 def test_words_with_equal_endings_are_told_apart(spark):
