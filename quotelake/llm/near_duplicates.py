@@ -12,9 +12,9 @@ close to one, and every link is confirmed on the full sets.
 One hub does not reach every member of a group without a clean original.  Large nodes
 whose members are still apart are therefore taken up again, some trees at a time: each
 member outside its node's largest component meets other members, drawn anew in every
-round, until rounds add no link.  The fewer are apart, the more members each of them
-meets, up to all of the node, so a round's comparisons stay a fixed multiple of the
-nodes' members and the last ones apart are compared exhaustively.
+round, until a round adds no link.  A round's comparisons stay a fixed multiple of the
+nodes' members, and they join most of what belongs together.  Members still apart then
+meet all others of their nodes, so no link within a node is lost.
 
 Documents with equal sets are joined beforehand and take part once, so groups of
 copies of any size cost one node.  Linked documents form components, found by
@@ -46,8 +46,6 @@ SMALL_NODE = 12
 # each node for every member that it has.
 TREES_PER_ROUND = 8
 COMPARISONS = 4
-# Rounds in a row without a new link after which no more are made.
-QUIET_ROUNDS = 2
 # Members of a large node that one task compares.
 SLICE = 2000
 # Parts in which members meet the full set of their hub.
@@ -233,11 +231,12 @@ def _mixed_nodes(large: DataFrame, labels: DataFrame) -> DataFrame:
     return placed.join(nodes.filter("apart > 0"), "node")
 
 
-def _links_between(members: DataFrame, sets: DataFrame, turn: int, similarity: float) -> DataFrame:
+def _links_between(members: DataFrame, sets: DataFrame, turn: int | None, similarity: float) -> DataFrame:
     """``a``, ``b``: components with a link between members that meet in this round.
 
     Every member outside its node's largest component meets members drawn by a hash:
-    so many that a node has ``COMPARISONS`` for each of its members.  Members of a node
+    so many that a node has ``COMPARISONS`` for each of its members.  Without a ``turn``
+    it meets all members of its node.  Members of a node
     are much alike, so each full set is first reduced to its difference from the hub's.
     Two such differences give the exact similarity, right where the members meet.
     """
@@ -249,43 +248,55 @@ def _links_between(members: DataFrame, sets: DataFrame, turn: int, similarity: f
         F.concat(F.array_except("set", "hub_set"), F.array_except("hub_set", "set")).alias("unlike"),
     )
     reduced = stored(reduced, "set-differences")
-    draw = F.pmod(F.xxhash64("id", "node", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
+    drawn = reduced
+    if turn is not None:
+        draw = F.pmod(F.xxhash64("id", "node", F.lit(turn)), F.lit(1 << 30)) / (1 << 30)
+        drawn = reduced.filter(draw * F.col("apart") < COMPARISONS)
     slices = F.ceil(F.col("size") / SLICE).cast("int")
     apart = reduced.filter("component <> largest").withColumn("slice", F.pmod(F.xxhash64("id"), slices).cast("int"))
-    # Each slice of a very large node meets the same drawn members, in a task of its own.
-    met = reduced.filter(draw * F.col("apart") < COMPARISONS).select(
+    # Each slice of a very large node meets the same members, in a task of its own.
+    met = drawn.select(
         "node", F.explode(F.sequence(F.lit(0), slices - 1)).alias("slice"),
         F.col("component").alias("its"), F.col("n").alias("its_n"), F.col("unlike").alias("its_unlike"),
     )
-    different = F.size("unlike") + F.size("its_unlike") - 2 * F.size(F.array_intersect("unlike", "its_unlike"))
     total = F.col("n") + F.col("its_n")
-    # Twice the intersection and twice the union.
-    similar = (total - different) * 100 >= (total + different) * round(similarity * 100)
-    found = apart.join(met, ["node", "slice"]).filter((F.col("component") != F.col("its")) & similar)
+
+    def similar(different: Column) -> Column:
+        # Twice the intersection and twice the union.
+        return (total - different) * 100 >= (total + different) * round(similarity * 100)
+
+    different = F.size("unlike") + F.size("its_unlike") - 2 * F.size(F.array_intersect("unlike", "its_unlike"))
+    # Two sets differ by no less than their distances from the hub do; that is cheap to tell.
+    possible = similar(F.abs(F.size("unlike") - F.size("its_unlike")))
+    apart_from_it = F.col("component") != F.col("its")
+    found = apart.join(met, ["node", "slice"]).filter(apart_from_it & possible & similar(different))
     return found.select(F.col("component").alias("a"), F.col("its").alias("b")).distinct()
 
 
+def _merged(labels: DataFrame, between: DataFrame) -> DataFrame:
+    """``labels`` after joining the components that the links ``between`` connect."""
+    merged = components(between)
+    moved = labels.join(merged.toDF("component", "now"), "component", "left").select("id", F.coalesce("now", "component").alias("component"))
+    # Documents that had no link until now have a component of their own name.
+    return stored(moved.unionByName(merged.join(labels, "id", "left_anti")), "components")
+
+
 def _joined_in_large_nodes(labels: DataFrame, large: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
     """``labels`` (``id``, ``component``) after comparing what is still apart in large nodes."""
     large = stored(_mixed_nodes(large, labels).select("tree", "node", "id", "met"), "mixed-nodes")
     if large.isEmpty():
         return labels
     sets = _full_sets(texts, large.select("id"), size)
-    quiet = 0
     for turn in count():
         trees = [(turn * TREES_PER_ROUND + k) % TREES for k in range(TREES_PER_ROUND)]
         members = _mixed_nodes(large.filter(F.col("tree").isin(trees)), labels)
         between = stored(_links_between(members, sets, turn, similarity), "late-links")
         if between.isEmpty():
-            quiet += 1
-            if quiet == QUIET_ROUNDS:
-                return labels
-            continue
-        quiet = 0
-        merged = components(between)
-        moved = labels.join(merged.toDF("component", "now"), "component", "left").select("id", F.coalesce("now", "component").alias("component"))
-        # Documents that had no link until now have a component of their own name.
-        labels = stored(moved.unionByName(merged.join(labels, "id", "left_anti")), "components")
+            break
+        labels = _merged(labels, between)
+    # All that is left is compared; components without a link by now have none in any node.
+    between = stored(_links_between(_mixed_nodes(large, labels), sets, None, similarity), "last-links")
+    return labels if between.isEmpty() else _merged(labels, between)
 
 
 def find_near_duplicates(documents: DataFrame, shingle: int = 5, similarity: float = SIMILARITY) -> DataFrame:
