@@ -198,7 +198,8 @@ def test_near_copies_without_a_clean_original_equal_an_exact_join(spark, changes
     assert {r["doc_id"]: r["component_id"] for r in found.collect()} == {i: top(i) for i in range(count)}
 
 
-def test_no_link_is_lost_in_a_large_node_of_unlike_members(spark):
+@pytest.mark.parametrize("shingle", [2, 5])
+def test_no_link_is_lost_in_a_large_node_of_unlike_members(spark, shingle):
     texts = [prose(1000 + i, 40) for i in range(400)]
     pairs = [(i, 399 - i) for i in range(0, 200, 10)]
     for a, b in pairs:
@@ -206,7 +207,7 @@ def test_no_link_is_lost_in_a_large_node_of_unlike_members(spark):
     members = spark.createDataFrame([(0, 1, i, 400) for i in range(400)], "tree int, node long, id long, met long")
     documents = spark.createDataFrame(enumerate(texts), "id long, text string")
     unlinked = spark.createDataFrame([], "id long, component long")
-    found = near_duplicates._joined_in_large_nodes(unlinked, members, documents, 2, 0.8)
+    found = near_duplicates._joined_in_large_nodes(unlinked, members, documents, shingle, 0.8)
     assert {(r["component"], r["id"]) for r in found.collect() if r["id"] != r["component"]} == set(pairs)
 
 
