@@ -6,10 +6,11 @@ index fund, intraday snapshots.  The *daily bar* is the delivery with the
 latest ``fetched_at``; deliveries sharing ``(ticker, date, fetched_at)`` are
 identical copies, so the choice does not depend on row order or repeats.
 
-Deduplication is a hash aggregation keyed on ``(ticker, date)`` with
-``max_by`` over numeric payloads only, so Spark combines map-side before the
-shuffle and a ticker that holds a large share of the deliveries (the index
-fund's snapshots) is spread over its many dates instead of one task.
+Deduplication is a hash aggregation with ``max_by`` over numeric payloads only,
+on deliveries clustered by ``(ticker, date)`` first.  Most keys have a single
+delivery, so combining them before the shuffle would save little and hold every
+key of an input split in one task's memory.  A ticker with a large share of the
+deliveries (the index fund's snapshots) is spread over its many dates.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def latest_deliveries(feed: DataFrame, clean: bool = True) -> DataFrame:
     values stay as delivered.
     """
     picked = [F.max_by(c, "fetched_at").alias(c) for c in BAR_FIELDS]
-    bars = feed.groupBy("ticker", "date").agg(*picked, F.max("fetched_at").alias("fetched_at"))
+    clustered = feed.repartition("ticker", "date")
+    bars = clustered.groupBy("ticker", "date").agg(*picked, F.max("fetched_at").alias("fetched_at"))
     return clean_values(bars) if clean else bars
 
 

@@ -22,6 +22,11 @@ def test_dedupe_combines_before_the_shuffle(spark):
     assert "partial_max_by" in plan and "HashAggregate" in plan and "SortAggregate" not in plan
 
 
+def test_dedupe_keeps_no_keys_in_the_scan(spark):
+    plan = _plan(feed.daily_change(spark, tables_dir("sf0.001")))
+    assert plan.rindex("HashAggregate") < plan.index("Exchange hashpartitioning(ticker")
+
+
 def test_per_day_rankings_limit_before_the_shuffle(spark):
     plan = _plan(market.top_performers_by_day(spark, tables_dir("sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
