@@ -6,9 +6,13 @@ from __future__ import annotations
 
 import re
 
+from quotelake.operators import landed
 from quotelake.operators import market as M
+from quotelake.operators.curated import enriched_bars
 from quotelake.plans import catalog, feed, market
+from quotelake.plans.ingest import history_backfill
 from quotelake.plans.publish import publish_curated
+from quotelake.sources import landing
 from quotelake.sources.gold import read_gold
 from tests.support import tables_dir
 
@@ -60,3 +64,22 @@ def test_published_table_prunes_year_folders(spark, scratch):
     top = M.top_performers(read_gold(spark, path))
     assert top.count() == 10
     assert re.search(r"PartitionFilters: \[isnotnull\(year#\d+\), \(year#\d+ = year\(", _plan(top))
+
+
+def _shuffles(df) -> int:
+    return len(re.findall(r"Exchange hashpartitioning", _plan(df)))
+
+
+def test_landed_lines_are_shuffled_once_for_bars_and_metrics(spark, scratch):
+    bars = spark.sql("SELECT 'A' ticker, DATE'2024-01-02' date, 1D open, 1D high, 1D low, 1D close, 1D volume")
+    landing.write_day_partitions(bars, scratch + "/landing")
+    lines = landing.read_landed_lines(spark, scratch + "/landing")
+    assert _shuffles(landed.classified_lines(lines)) == 0
+    enriched = enriched_bars(landed.landed_bars(lines))
+    assert enriched.count() == 1 and _shuffles(enriched) == 1
+
+
+def test_history_is_shuffled_once_to_be_landed(spark):
+    plan = _plan(history_backfill(spark, tables_dir("sf0.001"), by_day=True))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\), REPARTITION", plan) == ["date"]
+    assert "Exchange hashpartitioning(ticker#" not in plan.split("Exchange hashpartitioning(date#")[0]
