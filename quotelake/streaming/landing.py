@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import BAR_FIELDS
-from quotelake.operators.bars import latest_deliveries
+from quotelake.operators.bars import clean_values, latest_deliveries
 from quotelake.sources.landing import EXACT_CSV, day_clustered
 from quotelake.sources.tables import BAR_FEED_SCHEMA, is_missing
 from quotelake.streaming.staging import Staging
@@ -69,30 +69,37 @@ def read_stream_landing(spark: SparkSession, root: str) -> DataFrame:
     return _read_landed(spark, root, with_keys=False)
 
 
-def merged_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
-    """The batch's latest deliveries merged with the landed rows of the days
-    the batch touches; per ``(ticker, date)`` the latest ``fetched_at`` wins.
+def landed_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
+    """The landed rows of the days that the batch touches.
 
-    The batch's days (at most one per trading day) filter the day folders, so
-    no other folder of the layer is read.
+    These days (at most one per trading day) filter the day folders, so no other
+    folder of the layer is read.
     """
-    incoming = latest_deliveries(batch)
     days = [d.year * 10000 + d.month * 100 + d.day for d, in batch.select("date").distinct().collect() if d]
     folder = F.col("year") * 10000 + F.col("month") * 100 + F.col("day")
-    landed = _read_landed(spark, root, with_keys=True).where(folder.isin(days))
+    return _read_landed(spark, root, with_keys=True).where(folder.isin(days))
+
+
+def merged_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
+    """The batch's deliveries merged with the landed rows of its days, clustered by
+    day; per ``(ticker, date)`` the latest ``fetched_at`` wins."""
+    landed = landed_days(spark, batch, root)
     received = F.coalesce("fetched_at", F.lit(_UNTIMED).cast("timestamp"))
-    merged = landed.withColumn("fetched_at", received).select(*_MERGED_COLUMNS).unionByName(incoming.select(*_MERGED_COLUMNS))
-    return latest_deliveries(merged, clean=False)
+    incoming = clean_values(batch).select(*_MERGED_COLUMNS)
+    merged = landed.withColumn("fetched_at", received).select(*_MERGED_COLUMNS).unionByName(incoming)
+    return latest_deliveries(day_clustered(merged), clean=False, clustered=True)
 
 
-def write_merged_days(merged: DataFrame, root: str) -> None:
-    """Replace the day folders present in ``merged`` (dynamic overwrite)."""
+def write_merged_days(merged: DataFrame, root: str, clustered: bool = False) -> None:
+    """Replace the day folders present in ``merged`` (dynamic overwrite), without another
+    shuffle if it is ``clustered`` by day."""
+    merged = merged if clustered else day_clustered(merged)
     rows = merged.withColumns(_day_keys()).select(
         F.col("date").alias("Date"), *[F.col(c).alias(c.capitalize()) for c in BAR_FIELDS],
         F.col("ticker").alias("Ticker"), F.col("fetched_at").alias("FetchedAt"), "year", "month", "day",
     )
     (
-        day_clustered(rows).sortWithinPartitions("Ticker")
+        rows.sortWithinPartitions("year", "month", "day", "Ticker")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**EXACT_CSV, **_TIMES)
         .partitionBy("year", "month", "day").csv(root)
     )
@@ -118,8 +125,12 @@ def stream_to_landing(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows = staging.rows(batch_id, lambda: merged_days(spark, batch, landing_root), _MERGED_SCHEMA)
-        write_merged_days(rows, landing_root)
+        # New days replace nothing that the merge reads, so they need no staged copy.
+        if staging.holds(batch_id) or not landed_days(spark, batch, landing_root).isEmpty():
+            rows = staging.rows(batch_id, lambda: merged_days(spark, batch, landing_root), _MERGED_SCHEMA)
+            write_merged_days(rows, landing_root)
+        else:
+            write_merged_days(merged_days(spark, batch, landing_root), landing_root, clustered=True)
         batch.unpersist()
 
     query = (

@@ -34,6 +34,13 @@ class Staging:
         self.root = root.rstrip("/")
         self._made: list[str] = []
 
+    def _path(self, batch_id: int) -> str:
+        return f"{self.root}/batch={batch_id}"
+
+    def holds(self, batch_id: int) -> bool:
+        """Whether a complete copy of the batch exists."""
+        return _complete(self.spark, self._path(batch_id))
+
     def rows(self, batch_id: int, build: Callable[[], DataFrame], schema: str) -> DataFrame:
         """The rows staged for a batch; built with ``build`` and written first
         unless a complete copy already exists.
@@ -43,7 +50,7 @@ class Staging:
         """
         while self._made:
             self._remove(self._made.pop())
-        path = f"{self.root}/batch={batch_id}"
+        path = self._path(batch_id)
         if not _complete(self.spark, path):
             build().write.mode("overwrite").parquet(path)
             self._made.append(path)

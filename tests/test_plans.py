@@ -14,6 +14,8 @@ from quotelake.plans.ingest import history_backfill
 from quotelake.plans.publish import publish_curated
 from quotelake.sources import landing
 from quotelake.sources.gold import read_gold
+from quotelake.sources.tables import read_bar_feed
+from quotelake.streaming.landing import merged_days
 from tests.support import tables_dir
 
 
@@ -83,3 +85,8 @@ def test_history_is_shuffled_once_to_be_landed(spark):
     plan = _plan(history_backfill(spark, tables_dir("sf0.001"), by_day=True))
     assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\), REPARTITION", plan) == ["date"]
     assert "Exchange hashpartitioning(ticker#" not in plan.split("Exchange hashpartitioning(date#")[0]
+
+
+def test_new_days_of_a_stream_are_shuffled_once(spark, scratch):
+    merged = merged_days(spark, read_bar_feed(spark, tables_dir("sf0.001")), scratch + "/none")
+    assert _shuffles(merged) == 1
