@@ -90,3 +90,9 @@ def test_history_is_shuffled_once_to_be_landed(spark):
 def test_new_days_of_a_stream_are_shuffled_once(spark, scratch):
     merged = merged_days(spark, read_bar_feed(spark, tables_dir("sf0.001")), scratch + "/none")
     assert _shuffles(merged) == 1
+
+
+def test_publishing_takes_no_sample(spark, scratch, monkeypatch):
+    # A range partitioning would compute all rows once more to find its bounds.
+    monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", None)
+    assert publish_curated(spark, tables_dir("sf0.001"), scratch + "/gold").count() > 0
