@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators.bars import clean_values, latest_deliveries
+from quotelake.operators.clustering import task_parts
 from quotelake.sources.landing import EXACT_CSV, day_clustered
 from quotelake.sources.tables import BAR_FEED_SCHEMA, is_missing
 from quotelake.streaming.staging import Staging
@@ -87,7 +88,7 @@ def merged_days(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     received = F.coalesce("fetched_at", F.lit(_UNTIMED).cast("timestamp"))
     incoming = clean_values(batch).select(*_MERGED_COLUMNS)
     merged = landed.withColumn("fetched_at", received).select(*_MERGED_COLUMNS).unionByName(incoming)
-    return latest_deliveries(day_clustered(merged), clean=False, clustered=True)
+    return latest_deliveries(day_clustered(merged, task_parts(batch)), clean=False, clustered=True)
 
 
 def write_merged_days(merged: DataFrame, root: str, clustered: bool = False) -> None:

@@ -6,15 +6,17 @@ from __future__ import annotations
 
 import re
 
-from quotelake.operators import landed
+import pytest
+
+from quotelake.operators import clustering, landed
 from quotelake.operators import market as M
 from quotelake.operators.curated import enriched_bars
-from quotelake.plans import catalog, feed, market
+from quotelake.plans import catalog, dashboard, feed, market
 from quotelake.plans.ingest import history_backfill
 from quotelake.plans.publish import publish_curated
-from quotelake.sources import landing
+from quotelake.sources import gold, landing
 from quotelake.sources.gold import read_gold
-from quotelake.sources.tables import read_bar_feed
+from quotelake.sources.tables import read_bar_feed, read_listings
 from quotelake.streaming.landing import merged_days
 from tests.support import tables_dir
 
@@ -96,3 +98,28 @@ def test_publishing_takes_no_sample(spark, scratch, monkeypatch):
     # A range partitioning would compute all rows once more to find its bounds.
     monkeypatch.setattr(type(spark.range(1)), "repartitionByRange", None)
     assert publish_curated(spark, tables_dir("sf0.001"), scratch + "/gold").count() > 0
+
+
+def test_stored_bars_are_published_and_merged_without_gathering_years(spark, scratch, monkeypatch):
+    listings = read_listings(spark, tables_dir("sf0.001"))
+    bars = spark.sql("SELECT 'A' ticker, DATE'2024-01-02' date, 1D open, 1D high, 1D low, 1D close, 1D volume")
+    monkeypatch.setattr(type(bars), "repartition", None)
+    assert gold.publish_enriched(enriched_bars(bars), listings, scratch + "/gold")
+    assert gold.upsert_gold(spark, scratch + "/gold", bars.replace("A", "B"), listings)
+    assert {r["ticker"] for r in read_gold(spark, scratch + "/gold").collect()} == {"A", "B"}
+
+
+def _landed_by_day(spark, folder):
+    return history_backfill(spark, folder, by_day=True)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        _landed_by_day,
+    ],
+)
+def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
+    monkeypatch.setattr(clustering, "TASK_ROWS", 100)
+    counts = re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(job(spark, tables_dir("sf0.001"))))
+    assert counts and min(map(int, counts)) > 4
