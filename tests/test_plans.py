@@ -10,6 +10,7 @@ import pytest
 
 from quotelake.operators import clustering, landed
 from quotelake.operators import market as M
+from quotelake.operators.bars import daily_bars_by_ticker
 from quotelake.operators.curated import enriched_bars
 from quotelake.plans import catalog, dashboard, feed, market
 from quotelake.plans.ingest import history_backfill
@@ -123,3 +124,8 @@ def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
     monkeypatch.setattr(clustering, "TASK_ROWS", 100)
     counts = re.findall(r"Exchange hashpartitioning\([^)]*, (\d+)\), REPARTITION_BY_NUM", _plan(job(spark, tables_dir("sf0.001"))))
     assert counts and min(map(int, counts)) > 4
+
+
+def test_curated_rows_need_one_shuffle_of_the_deliveries(spark):
+    bars = daily_bars_by_ticker(read_bar_feed(spark, tables_dir("sf0.001")))
+    assert _shuffles(enriched_bars(bars)) == 1
