@@ -16,6 +16,7 @@ from quotelake.functions.values import (
     sector_label,
     ticker_label,
 )
+from quotelake.operators.clustering import clustered
 from quotelake.operators.curated import METRIC_COLUMNS
 from quotelake.operators.dimension import attach_details
 from quotelake.operators.metrics import with_change
@@ -124,7 +125,7 @@ def price_responses(gold: DataFrame) -> DataFrame:
     ``/sectors`` or ``/stock/`` and a ticker.  ``position`` is the record's place in it:
     by rank, sector or date.  Columns that a response doesn't have are NULL.
     """
-    stock = stock_history(gold).withColumns(
+    stock = clustered(stock_history(gold), "ticker").withColumns(
         {
             "response": F.concat(F.lit("/stock/"), F.col("ticker")),
             "position": F.row_number().over(Window.partitionBy("ticker").orderBy("date")),

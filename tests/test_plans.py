@@ -118,6 +118,7 @@ def _landed_by_day(spark, folder):
     "job",
     [
         _landed_by_day,
+        dashboard.dashboard_responses,
     ],
 )
 def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
