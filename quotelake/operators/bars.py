@@ -37,7 +37,7 @@ def latest_deliveries(feed: DataFrame, clean: bool = True, clustered: bool = Fal
     values stay as delivered.  A feed that is ``clustered`` by date already stays so.
     """
     picked = [F.max_by(c, "fetched_at").alias(c) for c in BAR_FIELDS]
-    feed = feed if clustered else feed.repartition("ticker", "date")
+    feed = feed if clustered else clustered_by(feed, "ticker", "date")
     bars = feed.groupBy("ticker", "date").agg(*picked, F.max("fetched_at").alias("fetched_at"))
     return clean_values(bars) if clean else bars
 
@@ -67,7 +67,7 @@ def daily_bars_with_provenance(feed: DataFrame) -> DataFrame:
     ``(ticker, date)`` and both aggregation stages run without another shuffle.
     """
     payload = F.struct(*BAR_FIELDS, "source")
-    bars = feed.repartition("ticker", "date").groupBy("ticker", "date").agg(
+    bars = clustered_by(feed, "ticker", "date").groupBy("ticker", "date").agg(
         F.max_by(payload, "fetched_at").alias("_bar"),
         F.max("fetched_at").alias("fetched_at"),
         F.count_distinct("fetched_at").alias("deliveries"),
@@ -133,7 +133,7 @@ def revised_bars(feed: DataFrame) -> DataFrame:
     """
     version = F.struct(*[F.col(c) for c in BAR_FIELDS])
     return (
-        feed.repartition("ticker", "date")
+        clustered_by(feed, "ticker", "date")
         .groupBy("ticker", "date")
         .agg(
             F.count_distinct(version).alias("versions"),

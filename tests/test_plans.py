@@ -119,6 +119,7 @@ def _landed_by_day(spark, folder):
     [
         _landed_by_day,
         dashboard.dashboard_responses,
+        feed.prelisting_null_bars,
     ],
 )
 def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
