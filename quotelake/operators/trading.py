@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import months_before
+from quotelake.operators.clustering import clustered
 from quotelake.operators.ranking import latest_date
 from quotelake.operators.series import with_crossings
 
@@ -92,7 +93,7 @@ def company_comparison(gold: DataFrame, years: int = 5) -> DataFrame:
     rows = gold.where(F.col("date").between(months_before(as_of, 12 * years), as_of) & (F.col("close") > 0))
     by_ticker = Window.partitionBy("ticker").orderBy("date")
     top = F.max("close").over(by_ticker.rowsBetween(Window.unboundedPreceding, 0))
-    bars = rows.select(
+    bars = clustered(rows, "ticker").select(
         "ticker", "date", "close", "sector", _daily_return(by_ticker).alias("return"), (F.col("close") / top - 1).alias("drawdown")
     )
     market = bars.where(F.col("return").isNotNull()).groupBy("date").agg(F.avg("return").alias("market"))

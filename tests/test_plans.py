@@ -120,6 +120,7 @@ def _landed_by_day(spark, folder):
         _landed_by_day,
         dashboard.dashboard_responses,
         feed.prelisting_null_bars,
+        dashboard.company_comparison,
     ],
 )
 def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
