@@ -121,6 +121,7 @@ def _landed_by_day(spark, folder):
         dashboard.dashboard_responses,
         feed.prelisting_null_bars,
         dashboard.company_comparison,
+        history_backfill,
     ],
 )
 def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
