@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.values import BAR_FIELDS
 from quotelake.operators import dimension as D
-from quotelake.operators.bars import daily_bars
+from quotelake.operators.bars import daily_bars_by_ticker
 from quotelake.operators.reshape import wide_groups
 from quotelake.operators.search import search_tickers as search
 from quotelake.operators.series import earliest_dates
@@ -53,7 +53,7 @@ def ticker_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ticker_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily bar with its ticker's company name, sector and industry."""
-    bars = daily_bars(read_bar_feed(spark, tables_dir))
+    bars = daily_bars_by_ticker(read_bar_feed(spark, tables_dir))
     return D.attach_details(bars, read_listings(spark, tables_dir)).select(
         "ticker", "date", *BAR_FIELDS, *D.DETAIL_FIELDS
     )
@@ -61,7 +61,7 @@ def ticker_details(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_sector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every daily bar's close with its ticker's sector, for grouping by sector."""
-    bars = daily_bars(read_bar_feed(spark, tables_dir)).select("ticker", "date", "close")
+    bars = daily_bars_by_ticker(read_bar_feed(spark, tables_dir)).select("ticker", "date", "close")
     return D.attach_details(bars, read_listings(spark, tables_dir), ("sector",)).select(
         "ticker", "date", "close", "sector"
     )

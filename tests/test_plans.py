@@ -122,6 +122,7 @@ def _landed_by_day(spark, folder):
         feed.prelisting_null_bars,
         dashboard.company_comparison,
         history_backfill,
+        catalog.ticker_details,
     ],
 )
 def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
