@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.values import months_before
+from quotelake.operators.clustering import clustered
 from quotelake.operators.filters import filter_dates
 from quotelake.operators.metrics import with_rolling_metrics
 from quotelake.operators.ranking import latest_date
@@ -74,7 +75,7 @@ def with_crossings(gold: DataFrame) -> DataFrame:
     side = F.when((F.row_number().over(w) >= LONG_FRAME) & apart, F.when(short > long, "up").otherwise("down"))
     before = F.last("_side", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     crossed = F.when(F.col("_side") != F.col("_before"), F.col("_side"))
-    return gold.withColumn("_side", side).withColumn("_before", before).withColumn("crossing", crossed).drop("_side", "_before")
+    return clustered(gold, "ticker").withColumn("_side", side).withColumn("_before", before).withColumn("crossing", crossed).drop("_side", "_before")
 
 
 def crossovers(gold: DataFrame) -> DataFrame:

@@ -123,6 +123,7 @@ def _landed_by_day(spark, folder):
         dashboard.company_comparison,
         history_backfill,
         catalog.ticker_details,
+        dashboard.moving_avg_crossovers,
     ],
 )
 def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
