@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.values import BAR_FIELDS, PRICE_FIELDS, finite_or_null, nan_to_null
 from quotelake.operators.clustering import clustered as clustered_by
+from quotelake.operators.clustering import frequent_values, task_parts
 
 BAR_COLUMNS = ("ticker", "date", *BAR_FIELDS)
 
@@ -52,9 +53,17 @@ def daily_bars_by_ticker(feed: DataFrame) -> DataFrame:
     """The same daily bars, clustered by ticker and sorted by date within it.
 
     Rolling metrics and joins on the ticker then need no other shuffle or sort.
+    A ticker with more deliveries than fit a task (the index fund's snapshots) is
+    reduced to its daily bars first, spread over its dates.
     """
+    parts, frequent = task_parts(feed), frequent_values(feed, "ticker")
+    if frequent:
+        often = F.coalesce(F.col("ticker").isin(frequent), F.lit(False))
+        columns = ("ticker", "date", *BAR_FIELDS, "fetched_at")
+        reduced = latest_deliveries(feed.where(often), clean=False)
+        feed = feed.where(~often).select(*columns).unionByName(reduced.select(*columns))
     pick = F.max_by(F.struct(*BAR_FIELDS), "fetched_at")
-    bars = clustered_by(feed, "ticker").groupBy("ticker", "date").agg(pick.alias("_bar"))
+    bars = clustered_by(feed, "ticker", parts=parts).groupBy("ticker", "date").agg(pick.alias("_bar"))
     return clean_values(bars.select("ticker", "date", *[F.col(f"_bar.{c}").alias(c) for c in BAR_FIELDS]))
 
 

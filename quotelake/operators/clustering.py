@@ -7,6 +7,7 @@ grows with the table until sorting or aggregating it outgrows a task's memory.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Rows of a partition on average, beyond which more partitions are used.
 TASK_ROWS = 1_000_000
@@ -19,9 +20,18 @@ def task_parts(rows: DataFrame) -> int:
     return max(session, -(-rows.count() // TASK_ROWS))
 
 
-def clustered(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` hash-clustered by ``keys``."""
-    parts = task_parts(rows)
+def frequent_values(rows: DataFrame, key: str) -> list:
+    """Values of ``key`` that alone have over ``TASK_ROWS`` rows.
+
+    Clustering by ``key`` puts all rows of such a value into one task.  Each stands for over
+    ``TASK_ROWS`` rows, so the list stays short."""
+    counts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return sorted(row[0] for row in counts.where(F.col("_rows") > TASK_ROWS).collect())
+
+
+def clustered(rows: DataFrame, *keys: str, parts: int | None = None) -> DataFrame:
+    """``rows`` hash-clustered by ``keys`` into ``parts``, by default as many as the rows need."""
+    parts = parts or task_parts(rows)
     if parts == int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
         return rows.repartition(*keys)  # without a number, so that small partitions are merged
     return rows.repartition(parts, *keys)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.operators import market, series, trading
+from quotelake.operators.clustering import clustered
 from quotelake.operators.filters import filter_dates, filter_ticker
 from quotelake.plans.market import (
     BOTTOM_PERFORMERS_SQL,
@@ -57,7 +58,9 @@ def chart_rows(
             F.lit(None).cast("string").alias("direction"),
         ),
     )
-    volumes = series.volume_series(gold, as_of=as_of or end).select("ticker", "date", F.inline(points))
+    as_of = as_of or end
+    recent = clustered(filter_dates(gold, dt.date(as_of.year - 1, 1, 1), as_of), "ticker")
+    volumes = series.volume_series(recent, as_of=as_of).select("ticker", "date", F.inline(points))
     volumes = volumes.where(F.col("value").isNotNull())  # the first bars have no average yet
     columns = ("ticker", "series", "date", "value", "direction")
     return prices.withColumn("direction", F.lit(None).cast("string")).select(*columns).union(volumes.select(*columns))

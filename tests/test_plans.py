@@ -4,6 +4,7 @@ to the scan, no Python in the hot path."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -132,6 +133,29 @@ def test_partitions_grow_in_number_not_in_size(spark, monkeypatch, job):
     assert counts and min(map(int, counts)) > 4
 
 
+def test_no_task_gets_all_deliveries_of_a_frequent_ticker(spark, monkeypatch):
+    feed = spark.range(1000).selectExpr(
+        "IF(id % 100 < 90, 'FUND', 'A') ticker", "date_add(DATE'2024-01-01', CAST(id % 10 AS INT)) date",
+        "CAST(id AS DOUBLE) open", "2D high", "1D low", "IF(id > 985, double('NaN'), 1D) close", "1D volume",
+        "timestamp_seconds(id) fetched_at",
+    )
+    whole = sorted(map(str, daily_bars_by_ticker(feed).collect()))
+    monkeypatch.setattr(clustering, "TASK_ROWS", 200)
+    bars = daily_bars_by_ticker(feed)
+    assert len(whole) == 20 and sorted(map(str, bars.collect())) == whole
+    # The fund's 900 deliveries are spread over its days; only its bars are gathered by ticker.
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, date#\d+, \d+\)", _plan(bars))
+
+
+def test_volume_chart_partitions_grow_in_number(spark, monkeypatch):
+    gold = spark.range(2000).selectExpr(
+        "CAST(id % 50 AS STRING) ticker", "date_add(DATE'2025-01-01', CAST(id / 50 AS INT)) date", "1D close",
+        "1D moving_avg_20", "1D moving_avg_50", "1D volume", "2025 year",
+    )
+    monkeypatch.setattr(clustering, "TASK_ROWS", 100)
+    assert re.search(r"Exchange hashpartitioning\(ticker#\d+, 20\)", _plan(dashboard.chart_rows(gold, end=dt.date(2025, 3, 1))))
+
+
 def test_curated_rows_need_one_shuffle_of_the_deliveries(spark):
     bars = daily_bars_by_ticker(read_bar_feed(spark, tables_dir("sf0.001")))
     assert _shuffles(enriched_bars(bars)) == 1
