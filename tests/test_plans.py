@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from pathlib import Path
 
 import pytest
 
@@ -14,7 +15,7 @@ from quotelake.operators import market as M
 from quotelake.operators.bars import daily_bars_by_ticker
 from quotelake.operators.curated import enriched_bars
 from quotelake.plans import catalog, dashboard, feed, market
-from quotelake.plans.ingest import history_backfill
+from quotelake.plans.ingest import history_backfill, write_history_csv
 from quotelake.plans.publish import publish_curated
 from quotelake.sources import gold, landing
 from quotelake.sources.gold import read_gold
@@ -156,6 +157,15 @@ def test_volume_chart_partitions_grow_in_number(spark, monkeypatch):
     assert re.search(r"Exchange hashpartitioning\(ticker#\d+, 20\)", _plan(dashboard.chart_rows(gold, end=dt.date(2025, 3, 1))))
 
 
+def test_exported_history_is_sorted_in_ranges_of_bounded_size(spark, scratch, monkeypatch):
+    monkeypatch.setattr(clustering, "TASK_ROWS", 500)
+    exported = write_history_csv(spark, tables_dir("sf0.001"), scratch + "/history")
+    files = sorted(Path(scratch, "history").glob("part-*.csv"))
+    lines = [line.split(",") for file in files for line in file.read_text().splitlines()[1:]]
+    keys = [(line[0], line[-1]) for line in lines]
+    assert len(files) > 4 and keys == sorted(keys) and len(keys) == exported.count() > 4000
+
+
 def test_curated_rows_need_one_shuffle_of_the_deliveries(spark):
     bars = daily_bars_by_ticker(read_bar_feed(spark, tables_dir("sf0.001")))
     assert _shuffles(enriched_bars(bars)) == 1
