@@ -58,14 +58,20 @@ class TokenAutomaton:
         self.ids = vocabulary
         self.labels = {i: token for token, i in [*vocabulary.items(), *special.items()]}
         self.special = special
-        # Every beginning of a token, with the token's id where it is a whole one.
-        self.steps: dict[str, int] = {}
-        for token, i in vocabulary.items():
+        # Tokens that end a word, by their text, and for every beginning of any token the others
+        # that it starts with, as lengths and ids, the longest first.
+        self.ends = {token.removesuffix(WORD_END): i for token, i in vocabulary.items() if token.endswith(WORD_END)}
+        self.starts: dict[str, tuple[tuple[int, int], ...]] = {"": ()}
+        self.longest = 0
+        for token in vocabulary:
             text = token.removesuffix(WORD_END)
+            self.longest = max(self.longest, len(text))
             for end in range(1, len(text) + 1):
-                self.steps.setdefault(text[:end], -1)
-            if text == token:
-                self.steps[token] = i
+                start = text[:end]
+                if start not in self.starts:
+                    whole = vocabulary.get(start)
+                    shorter = self.starts[start[:-1]]
+                    self.starts[start] = shorter if whole is None else ((end, whole), *shorter)
         self.gadgets: dict[int, tuple[int, int, int]] = {}  # token: when it was made, of what
         self.cuts: dict[tuple[int, int], int] = {}  # arc: when it was cut
         for when, (a, b) in enumerate(merges):
@@ -109,38 +115,47 @@ class TokenAutomaton:
         Longer tokens are tried first.  At most one path leads to any place in
         the word, so a place without a way on is closed for good.
         """
-        size, step, follows = len(word), self.steps.get, self.follows
-        path = [-1]
-        ways: list[list[tuple[int, int]]] = []  # by place on the path: ends and ids of tokens not yet tried
-        places = [0]
+        size, longest, follows = len(word), self.longest, self.follows
+        path: list[int] = []
+        places: list[int] = []  # where the tokens of the path begin
+        ways: list[Iterator[tuple[int, int]]] = []  # by place on the path: tokens not yet tried
         closed: set[int] = set()
         at = 0
         while at < size:
-            if len(ways) < len(places):
-                found = []
-                for end in range(at + 1, size):
-                    token = step(word[at:end])
-                    if token is None:
-                        break
-                    if token >= 0:
-                        found.append((end, token))
-                else:
-                    token = self.ids.get(word[at:] + WORD_END)
-                    if token is not None:
-                        found.append((size, token))
-                ways.append(found)
-            if ways[-1]:
-                end, token = ways[-1].pop()
-                if end not in closed and (at == 0 or follows(path[-1], token)):
+            if len(ways) == len(places):
+                rest = word[at : at + longest]
+                token = self.ends.get(rest) if at + longest >= size else None
+                if token is not None and (not path or follows(path[-1], token)):
                     path.append(token)
-                    places.append(end)
+                    return path
+                ways.append(iter(self._starting(rest)))
+            for length, token in ways[-1]:
+                end = at + length
+                if end < size and end not in closed and (not path or follows(path[-1], token)):
+                    path.append(token)
+                    places.append(at)
                     at = end
+                    break
             else:
-                closed.add(places.pop())
+                closed.add(at)
                 ways.pop()
                 path.pop()
-                at = places[-1]
-        return path[1:]
+                at = places.pop()
+        return path
+
+    def _starting(self, text: str) -> tuple[tuple[int, int], ...]:
+        """Tokens within a word that ``text`` starts with, found by halving: every beginning
+        of a known beginning is known too."""
+        starts = self.starts
+        low, high, found = 0, len(text), ()
+        while low < high:
+            middle = (low + high + 1) // 2
+            known = starts.get(text[:middle])
+            if known is None:
+                high = middle - 1
+            else:
+                low, found = middle, known
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the arcs taken, separated by spaces."""
@@ -197,7 +212,8 @@ class Encoder:
             if ids is None:
                 if len(self.pieces) >= KEPT_WORDS:
                     self.pieces.clear()
-                symbols = "".join(map(self.symbols.__getitem__, piece.encode()))
+                plain = piece.isascii() and piece.isprintable()  # each byte stands for itself
+                symbols = piece if plain else "".join(map(self.symbols.__getitem__, piece.encode()))
                 ids = self.pieces[piece] = array("i", self.automaton.encode(symbols)).tobytes()
             found.append(ids)
         if len(self.words) >= KEPT_WORDS:

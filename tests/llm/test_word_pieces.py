@@ -48,3 +48,9 @@ def test_rows_pass_through(spark, automaton):
     assert [r["decoded"] for r in found] == ["hello</w> world</w>"] * 2 + ["", ""]
     assert [(r["doc_id"], r["tokens"]) for r in found] == [(1, 7), (1, 7), (2, None), (3, 1)]
     assert encode_texts(rows.limit(0), automaton).count() == 0
+
+
+def test_tokens_that_start_a_text(automaton):
+    for text in ("international", "xqzt", "aaaa", "!!!!"):
+        whole = [(end, automaton.ids[text[:end]]) for end in range(len(text), 0, -1) if text[:end] in automaton.ids]
+        assert list(automaton._starting(text)) == whole
